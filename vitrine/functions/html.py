@@ -13,6 +13,9 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from vitrine.session import ship_package
 
 
 class _TextCollector(HTMLParser):
@@ -35,11 +38,12 @@ def strip_html_text(value: str | None) -> str | None:
     return "".join(parser.parts).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _strip_html_udf(values: pd.Series) -> pd.Series:
     return values.map(strip_html_text, na_action="ignore")
 
 
 def strip_html(text: Column) -> Column:
     """Column form of :func:`strip_html_text`; NULL stays NULL."""
+    ship_package()
     return _strip_html_udf(text)

@@ -10,6 +10,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from vitrine.session import ship_package
 
 # The algorithm's vowels.
 VOWELS = frozenset("aeiouyâàëéêèïîôûù")
@@ -323,11 +326,12 @@ def stem_word(word: str) -> str:
     return _postlude(w)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _stem_udf(words: pd.Series) -> pd.Series:
     return words.map(stem_word, na_action="ignore")
 
 
 def french_stem(token: Column) -> Column:
     """Column form of :func:`stem_word`. Apply it to distinct tokens and join back."""
+    ship_package()
     return _stem_udf(token)

@@ -57,3 +57,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``vitrine`` importable on executors for Python kernels (once per context).
+
+    The package is zipped on the driver and distributed with ``addPyFile``,
+    which Spark serves to every executor, local or remote.
+    """
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.active()
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="vitrine-py-"), "vitrine.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("vitrine", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
