@@ -56,24 +56,30 @@ def apply_account_changes(
     return spark.read.schema(SCHEMAS["accounts"]).parquet(path)
 
 
-EMAIL_MACROS = r"""
-CREATE OR REPLACE MACRO norm_email(e) AS CASE WHEN strpos(trim(e), '@') > 0
-  THEN substr(trim(e), 1, strpos(trim(e), '@') - 1) || lower(substr(trim(e), strpos(trim(e), '@'))) ELSE trim(e) END;
-CREATE OR REPLACE MACRO valid_email(e) AS coalesce(len(string_split(e, '@')) = 2 AND length(string_split(e, '@')[1]) > 0
-  AND strpos(string_split(e, '@')[2], '.') > 0 AND NOT regexp_matches(string_split(e, '@')[2], '\s'), false);
-"""
-
-CREATE_ACCOUNTS_SQL = EMAIL_MACROS + """
-WITH c AS (
-  SELECT change_id, norm_email(email) AS email,
-         CASE WHEN list_contains(set_fields, 'is_active') AND is_active IS NOT NULL THEN is_active ELSE true END AS a,
-         CASE WHEN list_contains(set_fields, 'is_admin') AND is_admin IS NOT NULL THEN is_admin ELSE false END AS d
+CREATE_ACCOUNTS_SQL = r"""
+WITH c0 AS (
+  SELECT change_id, trim(email) AS t, is_active, is_admin, set_fields
   FROM account_changes WHERE lower(trim(op)) = 'create'),
+c1 AS (
+  SELECT change_id, CASE WHEN strpos(t, '@') > 0 THEN substr(t, 1, strpos(t, '@') - 1) || lower(substr(t, strpos(t, '@')))
+                         ELSE t END AS email, is_active, is_admin, set_fields FROM c0),
+c AS (
+  SELECT change_id, email,
+    coalesce(len(string_split(email, '@')) = 2 AND length(string_split(email, '@')[1]) > 0
+             AND strpos(string_split(email, '@')[2], '.') > 0
+             AND NOT regexp_matches(string_split(email, '@')[2], '\s'), false) AS ok,
+    CASE WHEN list_contains(set_fields, 'is_active') AND is_active IS NOT NULL THEN is_active ELSE true END AS a,
+    CASE WHEN list_contains(set_fields, 'is_admin') AND is_admin IS NOT NULL THEN is_admin ELSE false END AS d
+  FROM c1),
+stored AS (
+  SELECT CASE WHEN strpos(trim(email), '@') > 0
+              THEN substr(trim(email), 1, strpos(trim(email), '@') - 1) || lower(substr(trim(email), strpos(trim(email), '@')))
+              ELSE trim(email) END AS email FROM accounts),
 cand AS (SELECT email, min(change_id) AS change_id FROM c
-         WHERE valid_email(email) AND email NOT IN (SELECT norm_email(email) FROM accounts) GROUP BY email),
+         WHERE ok AND email NOT IN (SELECT email FROM stored) GROUP BY email),
 ids AS (SELECT change_id, (SELECT max(id) FROM accounts) + row_number() OVER (ORDER BY change_id) AS id FROM cand)
 SELECT c.change_id,
-       CASE WHEN NOT valid_email(c.email) THEN 'invalid_email' WHEN ids.id IS NOT NULL THEN 'inserted' ELSE 'duplicate' END AS outcome,
+       CASE WHEN NOT c.ok THEN 'invalid_email' WHEN ids.id IS NOT NULL THEN 'inserted' ELSE 'duplicate' END AS outcome,
        ids.id, c.email, CASE WHEN ids.id IS NOT NULL THEN a END AS is_active, CASE WHEN ids.id IS NOT NULL THEN d END AS is_admin
 FROM c LEFT JOIN ids USING (change_id)
 """
