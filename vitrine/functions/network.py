@@ -106,8 +106,7 @@ class Batch:
         lengths = ends - starts
         indptr = np.zeros(len(idx) + 1, dtype=np.int64)
         np.cumsum(lengths, out=indptr[1:])
-        pick = np.concatenate([np.arange(s, e) for s, e in zip(starts, ends)]) if len(idx) else np.zeros(0, np.int64)
-        pick = pick.astype(np.int64)
+        pick = np.arange(indptr[-1], dtype=np.int64) - np.repeat(indptr[:-1] - starts, lengths)
         return Batch(len(idx), indptr=indptr, indices=self.indices[pick], values=self.values[pick])
 
 
@@ -116,10 +115,20 @@ def _first_layer(batch: Batch, w: np.ndarray, b: np.ndarray) -> np.ndarray:
         return batch.x @ w + b
     out = np.zeros((batch.n, w.shape[1]), dtype=w.dtype)
     if batch.indices.size:
-        np.add.at(out, batch.rows(), w[batch.indices] * batch.values[:, None].astype(w.dtype))
+        contrib = w[batch.indices] * batch.values[:, None].astype(w.dtype)
+        nonempty = np.diff(batch.indptr) > 0
+        out[nonempty] = np.add.reduceat(contrib, batch.indptr[:-1][nonempty], axis=0)
     return out + b
 
 
+def _sum_by_index(indices: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct indices and the sum of ``rows`` per index (sort, then segment sums)."""
+    order = np.argsort(indices, kind="stable")
+    sorted_idx = indices[order]
+    starts = np.flatnonzero(np.r_[True, sorted_idx[1:] != sorted_idx[:-1]])
+    return sorted_idx[starts], np.add.reduceat(rows[order], starts, axis=0)
+
+
 def forward(spec: NetSpec, params: list[np.ndarray], batch: Batch, dtype=np.float64) -> tuple[np.ndarray, list[np.ndarray]]:
     """Inference pass: class probabilities and the hidden activations."""
     ws = [p.astype(dtype) for p in params]
@@ -193,9 +202,10 @@ def train_epoch(spec: NetSpec, state: np.ndarray, batch: Batch, labels: np.ndarr
             grads[0] = mb.x.T @ delta
             touched = None
         else:
-            touched, inverse = np.unique(mb.indices, return_inverse=True)
-            g = np.zeros((len(touched), params[0].shape[1]), dtype=np.float32)
-            np.add.at(g, inverse, mb.values[:, None].astype(np.float32) * delta[mb.rows()])
+            if mb.indices.size:
+                touched, g = _sum_by_index(mb.indices, mb.values[:, None].astype(np.float32) * delta[mb.rows()])
+            else:
+                touched, g = np.zeros(0, np.int64), np.zeros((0, params[0].shape[1]), np.float32)
             grads[0] = g
         _apply(spec, state, params, slots, grads, touched)
     return loss_sum, float(correct)

@@ -34,7 +34,8 @@ CHUNK_FLOATS = 1 << 20
 STATE_SCHEMA = T.StructType([
     T.StructField("chunk", T.IntegerType()), T.StructField("n", T.DoubleType()),
     T.StructField("loss", T.DoubleType()), T.StructField("correct", T.DoubleType()),
-    T.StructField("data", T.BinaryType()),
+    T.StructField("val_n", T.DoubleType()), T.StructField("val_loss", T.DoubleType()),
+    T.StructField("val_correct", T.DoubleType()), T.StructField("data", T.BinaryType()),
 ])
 METRIC_SCHEMA = T.StructType([
     T.StructField("n", T.DoubleType()), T.StructField("loss", T.DoubleType()), T.StructField("correct", T.DoubleType()),
@@ -60,11 +61,21 @@ def _feature_columns(spec: nn.NetSpec) -> list[str]:
     return ["indices", "values"] if spec.sparse_input else ["features"]
 
 
-def training_table(df: DataFrame, key: str, spec: nn.NetSpec, rows_per_partition: int = 50_000) -> DataFrame:
-    """Fix the partitioning of a features table: hashed by key, sorted, checkpointed, cached."""
-    n = df.count()
+def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.NetSpec,
+                   rows_per_partition: int = 50_000) -> DataFrame:
+    """Train and validation rows in one table with a fixed partitioning: hashed by
+    key, sorted, checkpointed and cached. ``_val`` marks validation rows.
+
+    Each epoch job trains on a partition's train rows and, before that, scores
+    the incoming state on its validation rows, so one job per epoch both
+    trains and validates.
+    """
+    cols = [key, "label", *_feature_columns(spec)]
+    both = train.select(*cols, F.lit(False).alias("_val")).unionByName(
+        validation.select(*cols, F.lit(True).alias("_val")))
+    n = train.count()
     parts = max(1, math.ceil(n / rows_per_partition))
-    fixed = df.select(key, "label", *_feature_columns(spec)).repartition(parts, key).sortWithinPartitions(key)
+    fixed = both.repartition(parts, key).sortWithinPartitions(key)
     return cut_lineage(fixed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -81,13 +92,18 @@ def _from_chunks(rows, size: int) -> np.ndarray:
     return state
 
 
-def run_epoch(train: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int) -> DataFrame:
-    """One training pass; returns the averaged state as chunk rows (with epoch metrics on chunk 0)."""
-    spark = train.sparkSession
+def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int, train: bool = True) -> DataFrame:
+    """One job: validate ``state`` and (when ``train``) run one training pass.
+
+    Returns chunk rows of the new state (averaged over partitions, weighted by
+    their row counts) with the training metrics of this pass and the
+    validation metrics of the incoming state on chunk 0.
+    """
+    spark = table.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(state)
-    arrow_schema = pa.schema([("chunk", pa.int32()), ("n", pa.float64()), ("loss", pa.float64()),
-                              ("correct", pa.float64()), ("data", pa.binary())])
+    arrow_schema = pa.schema([(f.name, pa.int32() if f.name == "chunk" else
+                               (pa.binary() if f.name == "data" else pa.float64())) for f in STATE_SCHEMA.fields])
     seed = spec.seed
 
     def epoch_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,29 +113,47 @@ def run_epoch(train: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int)
         if not frames or sum(len(f) for f in frames) == 0:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        local = np.array(bc.value, copy=True)
-        part = TaskContext.get().partitionId()
-        rng = np.random.default_rng([seed, epoch, part])
-        loss, correct = nn.train_epoch(spec, local, to_batch(pdf, spec), pdf["label"].to_numpy(np.int64), rng)
-        rows = _chunks(local)
-        n = float(len(pdf))
+        val, trn = pdf[pdf["_val"]], pdf[~pdf["_val"]]
+        incoming = bc.value
+        v_loss = v_correct = 0.0
+        if len(val):
+            v_loss, v_correct = nn.evaluate(spec, nn.split_params(spec, incoming[: spec.n_params()]),
+                                            to_batch(val, spec), val["label"].to_numpy(np.int64))
+        local = np.array(incoming, copy=True)
+        loss = correct = 0.0
+        if train and len(trn):
+            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+            loss, correct = nn.train_epoch(spec, local, to_batch(trn, spec), trn["label"].to_numpy(np.int64), rng)
+        rows = _chunks(local) if train else [(0, b"")]
+        first = [c == 0 for c, _ in rows]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([c for c, _ in rows], pa.int32()), pa.array([n] * len(rows), pa.float64()),
-             pa.array([loss if c == 0 else 0.0 for c, _ in rows], pa.float64()),
-             pa.array([correct if c == 0 else 0.0 for c, _ in rows], pa.float64()),
+            [pa.array([c for c, _ in rows], pa.int32()),
+             pa.array([float(len(trn))] * len(rows), pa.float64()),
+             pa.array([loss if f else 0.0 for f in first], pa.float64()),
+             pa.array([correct if f else 0.0 for f in first], pa.float64()),
+             pa.array([float(len(val)) if f else 0.0 for f in first], pa.float64()),
+             pa.array([v_loss if f else 0.0 for f in first], pa.float64()),
+             pa.array([v_correct if f else 0.0 for f in first], pa.float64()),
              pa.array([d for _, d in rows], pa.binary())],
             schema=arrow_schema,
         )
 
     def average(pdf: pd.DataFrame) -> pd.DataFrame:
         weights = pdf["n"].to_numpy()
-        stacked = np.stack([np.frombuffer(d, dtype=np.float32) for d in pdf["data"]])
-        mean = (stacked * (weights / weights.sum())[:, None]).sum(axis=0).astype(np.float32)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [weights.sum()],
-                             "loss": [pdf["loss"].sum()], "correct": [pdf["correct"].sum()],
-                             "data": [mean.tobytes()]})
-
-    out = train.mapInArrow(epoch_fn, STATE_SCHEMA)
+        if len(pdf) == 1 or weights.sum() == 0:
+            mean = np.frombuffer(pdf["data"].iloc[0], dtype=np.float32)
+        else:
+            stacked = np.stack([np.frombuffer(d, dtype=np.float32) for d in pdf["data"]])
+            mean = (stacked * (weights / weights.sum())[:, None]).sum(axis=0).astype(np.float32)
+        out = {"chunk": [int(pdf["chunk"].iloc[0])], "n": [weights.sum()]}
+        for c in ("loss", "correct", "val_n", "val_loss", "val_correct"):
+            out[c] = [pdf[c].sum()]
+        out["data"] = [mean.tobytes()]
+        return pd.DataFrame(out)
+
+    out = table.mapInArrow(epoch_fn, STATE_SCHEMA)
+    if table.rdd.getNumPartitions() == 1:
+        return out
     return out.groupBy("chunk").applyInPandas(average, STATE_SCHEMA)
 
 
@@ -170,8 +204,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def fit(
-    train: DataFrame,
-    validation: DataFrame,
+    table: DataFrame,
     spec: nn.NetSpec,
     run_dir: str,
     model_name: str,
@@ -179,54 +212,64 @@ def fit(
     patience: int = 10,
     max_epochs_this_call: int | None = None,
 ) -> FitResult:
-    """Train with early stopping on validation accuracy, checkpointing the best state.
-
-    ``run_dir`` holds ``state/epoch=N`` (averaged states), ``best`` (the best
-    state so far) and ``history`` (one row per epoch). When ``run_dir`` already
-    has a best checkpoint the run resumes from it. ``max_epochs_this_call``
-    stops early on purpose (to simulate an interruption in tests).
+    """Train with early stopping on validation accuracy, checkpointing every epoch.
+
+    ``table`` comes from :func:`training_table`. ``run_dir`` holds
+    ``state/epoch=N`` (each epoch's averaged state), ``history`` (one row per
+    epoch) and ``best`` (the best epoch so far). A run whose ``run_dir`` has a
+    best epoch resumes from that epoch's state. A state is kept as best only
+    when it beats every earlier one, starting with the untrained state.
+    ``max_epochs_this_call`` interrupts on purpose (to test resuming).
     """
-    spark = train.sparkSession
+    spark = table.sparkSession
     size = spec.state_size()
-    history_path = f"{run_dir}/history"
-    best_path = f"{run_dir}/best"
+    history_path, best_path = f"{run_dir}/history", f"{run_dir}/best"
     if _exists(spark, best_path):
-        best = spark.read.schema(STATE_SCHEMA).parquet(best_path)
-        state = _from_chunks(best.collect(), size)
-        hist = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-        best_row = hist.where(F.col("val_accuracy").isNotNull()).orderBy(
-            F.col("val_accuracy").desc(), F.col("epoch")).first()
-        best_epoch, best_acc = best_row["epoch"], best_row["val_accuracy"]
+        marker = spark.read.parquet(best_path).first()
+        best_epoch, best_acc = marker["epoch"], marker["val_accuracy"]
+        state = _read_state(spark, f"{run_dir}/state/epoch={best_epoch}", size)
         start = best_epoch + 1
-        log.info("%s: resuming from epoch %d (val_accuracy %.4f)", model_name, best_epoch, best_acc)
+        log.info("%s: resuming after epoch %d (val_accuracy %.4f)", model_name, best_epoch, best_acc)
     else:
         state = nn.init_state(spec)
-        _, _, best_acc = evaluate(validation, spec, state)
-        best_epoch, start = None, 0
+        best_epoch, best_acc, start = None, None, 0
     best_state = state.copy()
-    waited = 0
+    waited, trained, pending = 0, 0, None  # pending: (epoch, accuracy, loss) awaiting validation
     epoch = start
-    done = 0
-    while epoch < start + epochs:
-        averaged = run_epoch(train, spec, state, epoch)
+    while True:
+        train_now = epoch < start + epochs and not (max_epochs_this_call is not None and trained >= max_epochs_this_call)
         path = f"{run_dir}/state/epoch={epoch}"
-        averaged.write.mode("overwrite").parquet(path)
-        rows = spark.read.schema(STATE_SCHEMA).parquet(path).collect()
-        state = _from_chunks(rows, size)
+        job = run_epoch(table, spec, state, epoch, train=train_now)
+        if train_now:
+            job.write.mode("overwrite").parquet(path)
+            rows = spark.read.schema(STATE_SCHEMA).parquet(path).collect()
+        else:
+            rows = job.collect()
         head = next(r for r in rows if r["chunk"] == 0)
-        acc, loss = head["correct"] / head["n"], head["loss"] / head["n"]
-        _, val_loss, val_acc = evaluate(validation, spec, state)
-        spark.createDataFrame([(model_name, epoch, acc, loss, val_acc, val_loss)], HISTORY_SCHEMA).write.mode(
-            "append").parquet(history_path)
-        if val_acc > best_acc:
-            best_acc, best_epoch, best_state, waited = val_acc, epoch, state.copy(), 0
-            spark.read.schema(STATE_SCHEMA).parquet(path).write.mode("overwrite").parquet(best_path)
+        val_acc = head["val_correct"] / head["val_n"] if head["val_n"] else 0.0
+        val_loss = head["val_loss"] / head["val_n"] if head["val_n"] else float("nan")
+        stop = False
+        if pending is None:
+            if best_acc is None:
+                best_acc = val_acc
         else:
-            waited += 1
-        done += 1
-        epoch += 1
-        if waited >= patience or (max_epochs_this_call is not None and done >= max_epochs_this_call):
+            p_epoch, p_acc, p_loss = pending
+            spark.createDataFrame([(model_name, p_epoch, p_acc, p_loss, val_acc, val_loss)], HISTORY_SCHEMA).write.mode(
+                "append").parquet(history_path)
+            if val_acc > best_acc:
+                best_acc, best_epoch, best_state, waited = val_acc, p_epoch, state.copy(), 0
+                spark.createDataFrame([(p_epoch, val_acc)], "epoch int, val_accuracy double").write.mode(
+                    "overwrite").parquet(best_path)
+            else:
+                waited += 1
+            stop = waited >= patience
+        if not train_now or stop:
             break
+        pending = (epoch, head["correct"] / head["n"] if head["n"] else 0.0, head["loss"] / head["n"] if head["n"] else 0.0)
+        state = _from_chunks(rows, size)
+        trained += 1
+        epoch += 1
+    table.unpersist()
     return FitResult(best_state, best_epoch, best_acc, epoch - 1, run_dir)
 
 
@@ -289,7 +332,7 @@ def save_params(spark: SparkSession, state: np.ndarray, spec: nn.NetSpec, path:
     The rows are built on the driver from the model itself, whose size is set
     by the network, not by the data.
     """
-    rows = [(c, 0.0, 0.0, 0.0, d) for c, d in _chunks(state[: spec.n_params()].copy())]
+    rows = [(c, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, d) for c, d in _chunks(state[: spec.n_params()].copy())]
     spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(path)
 
 

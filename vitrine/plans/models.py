@@ -99,10 +99,9 @@ def train_text_model(spark: SparkSession, tables_dir: str, publish: bool = True,
     spec = text_spec(size, k)
     labelled = features.join(split_rows.select("row_id", "label"), "row_id")
     labelled = cut_lineage(labelled)
-    train = tr.training_table(labelled.where(F.col("split") == "train"), "row_id", spec)
     test = labelled.where(F.col("split") == "test")
-    result = tr.fit(train, test, spec, run, "text", max_epochs_this_call=max_epochs_this_call)
-    train.unpersist()
+    table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
+    result = tr.fit(table, spec, run, "text", max_epochs_this_call=max_epochs_this_call)
     tr.save_params(spark, result.state, spec, f"{run}/model")
     _save_spec(spark, spec, f"{run}/spec")
     if publish:
@@ -157,10 +156,9 @@ def train_image_model(spark: SparkSession, tables_dir: str, publish: bool = True
     dim = len(labelled.first()["features"])
     spec = image_spec(dim, t.category_codes.count())
     run = run_dir or new_output_path(spark, "image-run")
-    train = tr.training_table(labelled.where(F.col("split") == "train"), "row_id", spec)
     test = labelled.where(F.col("split") == "test")
-    result = tr.fit(train, test, spec, run, "image")
-    train.unpersist()
+    table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
+    result = tr.fit(table, spec, run, "image")
     if publish:
         reg = registry_dir(spark, tables_dir)
         tr.save_params(spark, result.state, spec, f"{reg}/image/model")
@@ -211,10 +209,9 @@ def train_fusion_model(spark: SparkSession, tables_dir: str, publish: bool = Tru
     dim = len(labelled.first()["features"])
     spec = fusion_spec(dim, t.category_codes.count())
     run = new_output_path(spark, "fusion-run")
-    train = tr.training_table(labelled.where(F.col("split") == "train"), "row_id", spec)
     test = labelled.where(F.col("split") == "test")
-    result = tr.fit(train, test, spec, run, "fusion")
-    train.unpersist()
+    table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
+    result = tr.fit(table, spec, run, "fusion")
     if publish:
         reg = registry_dir(spark, tables_dir)
         tr.save_params(spark, result.state, spec, f"{reg}/fusion/model")
@@ -244,16 +241,18 @@ def train_fusion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Classification report of the text classifier on the test split; the report
     and the normalised confusion matrix are written beside each other."""
-    t = Tables(spark, tables_dir)
-    pred = train_text_classifier(spark, tables_dir)
-    truth = create_split_dataset(spark, tables_dir).select("row_id", F.col("prdtypecode").alias("real"))
+    spec, state, vocab = text_model(spark, tables_dir)
+    split_rows = create_split_dataset(spark, tables_dir)
+    test = split_rows.where(F.col("split") == "test")
+    feats = transform_text_features(test.select("row_id", "designation", "description"), vocab, "row_id")
+    pred = _decode(tr.predict(feats, spec, state, "row_id"), Tables(spark, tables_dir).category_codes, "row_id")
+    truth = test.select("row_id", F.col("prdtypecode").alias("real"))
     pairs = pred.select("row_id", F.col("category_id").alias("pred")).join(truth, "row_id")
     pairs = cut_lineage(pairs)
     report = ev.classification_report(pairs, [], "real", "pred").orderBy("_order").drop("_order")
     path = output_path or new_output_path(spark, "evaluation")
     report.write.mode("overwrite").parquet(f"{path}/report")
     ev.confusion_matrix(pairs, [], "real", "pred").write.mode("overwrite").parquet(f"{path}/confusion_matrix")
-    del t
     return spark.read.parquet(f"{path}/report").select("label", "precision", "recall", "f1", "support")
 
 
@@ -427,3 +426,22 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, output_path: str
     path = output_path or new_output_path(spark, "scores")
     results.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*RESULT_COLUMNS)
+
+
+def apply_batch_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score accepted image-only requests with the image classifier loaded once per
+    worker as a caller-supplied batch model (``predict_batch_udf``)."""
+    from vitrine.operators.batch_model import apply_batch_model as apply_model, network_predictor
+
+    t = Tables(spark, tables_dir)
+    bundle = ensure_bundle(spark, tables_dir)
+    spec, _ = bundle.models["image"]
+    checked = accepted_requests(spark, tables_dir).where(F.col("reject_reason").isNull() & (F.col("route") == "image"))
+    rows = checked.select("request_id", F.col("image_path").alias("path")).join(
+        t.product_images.select("path", "image"), "path")
+    feats = image_features(rows, "request_id")
+    model = network_predictor(spec, f"{bundle.path}/image/model")
+    return feats.select(
+        "request_id", apply_model(model, F.col("features"), spec.input_size).alias("probability")
+    ).select("request_id", (F.array_position("probability", F.array_max("probability")) - 1).cast("int")
+             .alias("category_index"), "probability")
