@@ -192,8 +192,13 @@ def colour_features(tensor: np.ndarray) -> np.ndarray:
     h, w, _ = tensor.shape
     ys = np.linspace(0, h, GRID + 1).astype(int)
     xs = np.linspace(0, w, GRID + 1).astype(int)
-    cells = [tensor[ys[i]:ys[i + 1], xs[j]:xs[j + 1]].mean(axis=(0, 1)) for i in range(GRID) for j in range(GRID)]
-    hist = [np.histogram(tensor[:, :, c], bins=HIST_BINS, range=(0.0, 1.0))[0] / (h * w) for c in range(3)]
+    if h % GRID == 0 and w % GRID == 0:
+        cells = tensor.reshape(GRID, h // GRID, GRID, w // GRID, 3).mean(axis=(1, 3)).reshape(-1)
+    else:
+        cells = np.concatenate([tensor[ys[i]:ys[i + 1], xs[j]:xs[j + 1]].mean(axis=(0, 1))
+                                for i in range(GRID) for j in range(GRID)])
+    bins = np.clip((tensor * HIST_BINS).astype(np.int64), 0, HIST_BINS - 1).reshape(-1, 3)
+    hist = [np.bincount(bins[:, c], minlength=HIST_BINS) / (h * w) for c in range(3)]
     return np.concatenate(
-        [np.concatenate(cells), tensor.mean(axis=(0, 1)), tensor.std(axis=(0, 1)), np.concatenate(hist)]
+        [cells, tensor.mean(axis=(0, 1)), tensor.std(axis=(0, 1)), np.concatenate(hist)]
     ).astype(np.float32)

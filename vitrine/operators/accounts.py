@@ -33,9 +33,9 @@ def normalise_email(email: Column) -> Column:
 def valid_email(email: Column) -> Column:
     """Exactly one '@', a non-empty local part, a domain with a '.' and no white space."""
     parts = F.split(email, "@", -1)
-    domain = F.element_at(parts, 2)
+    domain = F.try_element_at(parts, F.lit(2))
     return F.coalesce(
-        (F.size(parts) == 2) & (F.length(F.element_at(parts, 1)) > 0) & domain.contains(".")
+        (F.size(parts) == 2) & (F.length(F.try_element_at(parts, F.lit(1))) > 0) & domain.contains(".")
         & ~domain.rlike(r"(?U)\s"),
         F.lit(False),
     )

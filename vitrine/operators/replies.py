@@ -41,7 +41,7 @@ def parse_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def percent_of(prediction: Column, category_id: int) -> Column:
     """The prediction's percentage for ``category_id``; '' or a missing key gives NULL."""
-    return F.element_at(prediction, F.lit(str(category_id))).try_cast("double")
+    return F.try_element_at(prediction, F.lit(str(category_id))).try_cast("double")
 
 
 def wide_percentages(usable: DataFrame, categories: list[tuple[int, int, str]]) -> DataFrame:
@@ -52,7 +52,7 @@ def wide_percentages(usable: DataFrame, categories: list[tuple[int, int, str]])
     return exploded.select(
         "reply_id", "request_id", "model_version",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        F.element_at(F.col("_pred"), F.lit("product_id")).alias("product_id"),
+        F.try_element_at(F.col("_pred"), F.lit("product_id")).alias("product_id"),
         *[percent_of(F.col("_pred"), cid).alias(str(cid)) for _, cid, _ in categories],
     )
 
@@ -70,7 +70,7 @@ def first_predictions(usable: DataFrame) -> DataFrame:
         "request_id",
         F.col("_r.reply_id").alias("reply_id"),
         F.col("_r.model_version").alias("model_version"),
-        F.element_at(F.col("_r.predictions"), 1).alias("prediction"),
+        F.try_element_at(F.col("_r.predictions"), F.lit(1)).alias("prediction"),
     )
 
 
@@ -88,7 +88,7 @@ def long_scores(first: DataFrame, categories: list[tuple[int, int, str]]) -> Dat
         "request_id",
         F.col("_c.category_id").alias("category_id"),
         F.col("_c.category_index").alias("category_index"),
-        F.element_at(F.col("prediction"), F.col("_c.category_id").cast("string")).try_cast("double").alias("percent"),
+        F.try_element_at(F.col("prediction"), F.col("_c.category_id").cast("string")).try_cast("double").alias("percent"),
     )
 
 
@@ -98,16 +98,16 @@ def ranked_categories(scores: Column, categories: list[tuple[int, int, str]], li
 
     Ranking is done inside each row, so no shuffle or window is needed.
     """
+    # sort keys first: negated percent (descending), then class index (ascending)
     pairs = F.array(*[
-        F.struct(F.lit(idx).alias("idx"), F.lit(cid).alias("category_id"), scores[idx].alias("percent"))
+        F.struct((-scores[idx]).alias("neg"), F.lit(idx).alias("idx"), F.lit(cid).alias("category_id"),
+                 scores[idx].alias("percent"))
         for idx, cid, _ in categories
     ])
     kept = F.filter(pairs, lambda p: p["percent"].isNotNull())
-    ordered = F.array_sort(
-        kept,
-        lambda a, b: F.when(a["percent"] > b["percent"], -1)
-        .when(a["percent"] < b["percent"], 1)
-        .otherwise(a["idx"] - b["idx"]),
+    ordered = F.transform(
+        F.sort_array(kept),
+        lambda p: F.struct(p["idx"].alias("idx"), p["category_id"].alias("category_id"), p["percent"].alias("percent")),
     )
     n = F.size(ordered)
     k = F.when(limit.isNull(), n).when(limit <= 0, F.lit(0)).otherwise(F.least(limit, n))
@@ -140,8 +140,8 @@ def predicted(first: DataFrame, categories: list[tuple[int, int, str]]) -> DataF
     return first.where(best.isNotNull()).select(
         "request_id", "model_version",
         idx.alias("category_index"),
-        F.element_at(ids, idx + 1).alias("category_id"),
-        F.element_at(names, idx + 1).alias("category_name"),
+        F.try_element_at(ids, idx + 1).alias("category_id"),
+        F.try_element_at(names, idx + 1).alias("category_name"),
         best.alias("percent"),
     )
 

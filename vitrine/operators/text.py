@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.stem import french_stem
 from vitrine.functions.text import tokenize
 from vitrine.operators.ranking import lookup_join, with_global_rank
+from vitrine.session import cut_lineage
 
 
 def document_tokens(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -37,7 +38,8 @@ def stem_table(terms: DataFrame, term_col: str = "term") -> DataFrame:
 
 def stemmed_counts(counts: DataFrame, key: str, max_broadcast_terms: int = 2_000_000) -> DataFrame:
     """Re-key ``key, term, n`` token counts by stem: ``key, term, n`` with stems as terms."""
-    stems = stem_table(counts)
+    # materialised once: the size check and the join then reuse the stems
+    stems = cut_lineage(stem_table(counts))
     mapped = lookup_join(
         counts.withColumnRenamed("term", "token"), stems, "token", max_broadcast_rows=max_broadcast_terms
     )

@@ -140,18 +140,35 @@ def usable_images(rows: DataFrame, images: DataFrame, key: str = "row_id") -> Da
     return rows.select(key, expected.alias("path")).join(files, "path")
 
 
-def image_features(images_by_key: DataFrame, key: str) -> DataFrame:
-    """``key, features`` from the default backbone (each distinct file embedded once)."""
-    distinct = images_by_key.select("path", "image").dropDuplicates(["path"])
-    emb = im.embed_images(distinct, size=IMAGE_SIZE)
-    return images_by_key.select(key, "path").join(emb, "path").select(key, F.col("embedding").alias("features"))
+def image_features(images_by_key: DataFrame, key: str, feature_table: DataFrame | None = None) -> DataFrame:
+    """``key, features`` from the default backbone.
+
+    With ``feature_table`` (``path, embedding``) the features are looked up by
+    path; otherwise each distinct file is embedded once here.
+    """
+    if feature_table is None:
+        distinct = images_by_key.select("path", "image").dropDuplicates(["path"])
+        feature_table = im.embed_images(distinct, size=IMAGE_SIZE)
+    return images_by_key.select(key, "path").join(feature_table, "path").select(
+        key, F.col("embedding").alias("features"))
+
+
+def image_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of every decodable image of a dataset, computed once and kept
+    in the dataset's registry folder (``path, embedding``)."""
+    path = f"{registry_dir(spark, tables_dir)}/image_features"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        im.embed_images(Tables(spark, tables_dir).product_images, size=IMAGE_SIZE).write.mode(
+            "overwrite").parquet(path)
+    return spark.read.schema("path string, embedding array<float>").parquet(path)
 
 
 def train_image_model(spark: SparkSession, tables_dir: str, publish: bool = True,
                       run_dir: str | None = None) -> dict:
     t = Tables(spark, tables_dir)
     split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
-    feats = image_features(usable_images(split_rows, t.product_images), "row_id")
+    feats = image_features(usable_images(split_rows, t.product_images), "row_id",
+                           image_feature_table(spark, tables_dir))
     labelled = cut_lineage(feats.join(split_rows.select("row_id", "label", "split"), "row_id"))
     dim = len(labelled.first()["features"])
     spec = image_spec(dim, t.category_codes.count())
@@ -203,7 +220,7 @@ def train_fusion_model(spark: SparkSession, tables_dir: str, publish: bool = Tru
     tspec, tstate, vocab = text_model(spark, tables_dir)
     split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
     usable = usable_images(split_rows, t.product_images)
-    img_f = image_features(usable, "row_id")
+    img_f = image_features(usable, "row_id", image_feature_table(spark, tables_dir))
     txt_h = text_hidden(split_rows.join(usable.select("row_id"), "row_id"), "row_id", tspec, tstate, vocab)
     labelled = cut_lineage(fused(txt_h, img_f, "row_id").join(split_rows.select("row_id", "label", "split"), "row_id"))
     dim = len(labelled.first()["features"])
@@ -270,7 +287,7 @@ def fuse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = cat.distinct_listings(t.catalogue)
     usable = usable_images(listings, t.product_images)
     txt = text_hidden(listings.join(usable.select("row_id"), "row_id"), "row_id", spec, state, vocab)
-    return fused(txt, image_features(usable, "row_id"), "row_id")
+    return fused(txt, image_features(usable, "row_id", image_feature_table(spark, tables_dir)), "row_id")
 
 
 def validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -220,7 +220,7 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 DUPLICATE_LISTINGS_SQL = r"""
 WITH p AS (
   SELECT DISTINCT trim(regexp_replace(lower(coalesce(designation, '') || ' ' || coalesce(description, '')),
-                                      '\s+', ' ', 'g')) AS group_key, productid
+                                      '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS group_key, productid
   FROM (SELECT DISTINCT * FROM catalogue) WHERE productid IS NOT NULL),
 g AS (SELECT group_key, count(*) AS group_size, min(productid) AS first_productid FROM p GROUP BY 1 HAVING count(*) > 1)
 SELECT p.group_key, p.productid, g.group_size, g.first_productid FROM p JOIN g USING (group_key)

@@ -28,9 +28,8 @@ def early_stopping_summary(spark: SparkSession, tables_dir: str, patience: int =
 
 
 EARLY_STOPPING_SUMMARY_SQL = """
-WITH e AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY log_id) AS step,
-                  CASE WHEN val_accuracy IS NOT NULL AND NOT isnan(val_accuracy) THEN val_accuracy END AS v
-           FROM epoch_log),
+WITH e0 AS (SELECT *, CASE WHEN lower(CAST(val_accuracy AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE val_accuracy END AS v FROM epoch_log),
+e AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY log_id) AS step FROM e0),
 p AS (SELECT *, max(v) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pb FROM e),
 i AS (SELECT *, v IS NOT NULL AND (pb IS NULL OR v > pb) AS imp FROM p),
 l AS (SELECT *, coalesce(max(CASE WHEN imp THEN step END) OVER (PARTITION BY run_id ORDER BY step
