@@ -24,7 +24,7 @@ def test_logs_match_sql(spark, tables_dir, duckdb_con, name):
     assert_same_rows(getattr(L, name)(spark, tables_dir), duckdb_con, getattr(L, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["create_accounts", "delete_accounts"])
+@pytest.mark.parametrize("name", ["create_accounts", "update_accounts", "delete_accounts"])
 def test_accounts_match_sql(spark, tables_dir, duckdb_con, name):
     assert_same_rows(getattr(A, name)(spark, tables_dir), duckdb_con, getattr(A, name.upper() + "_SQL"))
 

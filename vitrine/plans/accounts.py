@@ -94,3 +94,36 @@ SELECT d.change_id, d.account_id,
        CASE WHEN f.change_id IS NOT NULL AND a.id IS NOT NULL THEN a.is_admin END AS is_admin
 FROM d LEFT JOIN f ON f.change_id = d.change_id LEFT JOIN accounts a ON a.id = d.account_id
 """
+
+UPDATE_ACCOUNTS_SQL = r"""
+WITH u AS (
+  SELECT change_id, account_id, set_fields, email IS NULL AS null_email, is_active AS a, is_admin AS d,
+         CASE WHEN strpos(trim(email), '@') > 0
+              THEN substr(trim(email), 1, strpos(trim(email), '@') - 1) || lower(substr(trim(email), strpos(trim(email), '@')))
+              ELSE trim(email) END AS e,
+         coalesce(list_contains(set_fields, 'email'), false) AS se,
+         coalesce(list_contains(set_fields, 'is_active'), false) AS sa,
+         coalesce(list_contains(set_fields, 'is_admin'), false) AS sd
+  FROM account_changes WHERE lower(trim(op)) = 'update'),
+owners AS (
+  SELECT id, CASE WHEN strpos(trim(email), '@') > 0
+                  THEN substr(trim(email), 1, strpos(trim(email), '@') - 1) || lower(substr(trim(email), strpos(trim(email), '@')))
+                  ELSE trim(email) END AS e FROM accounts),
+o AS (
+  SELECT u.*, acc.id IS NOT NULL AS found, acc.email AS old_email, acc.is_active AS old_a, acc.is_admin AS old_d,
+    coalesce(len(string_split(u.e, '@')) = 2 AND length(string_split(u.e, '@')[1]) > 0
+             AND strpos(string_split(u.e, '@')[2], '.') > 0
+             AND NOT regexp_matches(string_split(u.e, '@')[2], '\s'), false) AS ok,
+    EXISTS (SELECT 1 FROM owners w WHERE w.e = u.e AND w.id <> u.account_id) AS held
+  FROM u LEFT JOIN accounts acc ON acc.id = u.account_id),
+r AS (
+  SELECT *, CASE WHEN NOT found THEN 'not_found'
+                 WHEN (se AND null_email) OR (sa AND a IS NULL) OR (sd AND d IS NULL) THEN 'null_value'
+                 WHEN se AND NOT ok THEN 'invalid_email'
+                 WHEN se AND held THEN 'duplicate' ELSE 'updated' END AS outcome FROM o)
+SELECT change_id, account_id, outcome,
+       CASE WHEN outcome = 'updated' THEN CASE WHEN se THEN e ELSE old_email END END AS email,
+       CASE WHEN outcome = 'updated' THEN CASE WHEN sa THEN a ELSE old_a END END AS is_active,
+       CASE WHEN outcome = 'updated' THEN CASE WHEN sd THEN d ELSE old_d END END AS is_admin
+FROM r
+"""
