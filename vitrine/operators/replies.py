@@ -92,38 +92,43 @@ def long_scores(first: DataFrame, categories: list[tuple[int, int, str]]) -> Dat
     )
 
 
-def ranked_categories(scores: Column, categories: list[tuple[int, int, str]], limit: Column) -> Column:
-    """Array of ``(category_id, percent)`` ordered by percent desc, class index asc,
-    NULL percentages left out, cut to ``limit`` (all when NULL, none when <= 0).
+def with_ranked_categories(
+    df: DataFrame, scores: str, categories: list[tuple[int, int, str]], limit: Column, out: str
+) -> DataFrame:
+    """Add ``out``: array of ``(idx, category_id, percent)`` ordered by percent
+    desc, class index asc, NULL percentages left out, cut to ``limit`` (all
+    when NULL, none when <= 0). ``scores`` names an array column in class order.
 
-    Ranking is done inside each row, so no shuffle or window is needed.
+    Ranking is done inside each row (a 27-element sort), so no shuffle or
+    window is needed; the sorted array is materialised once per row.
     """
+    s = F.col(scores)
     # sort keys first: negated percent (descending), then class index (ascending)
     pairs = F.array(*[
-        F.struct((-scores[idx]).alias("neg"), F.lit(idx).alias("idx"), F.lit(cid).alias("category_id"),
-                 scores[idx].alias("percent"))
+        F.struct((-s[idx]).alias("neg"), F.lit(idx).alias("idx"), F.lit(cid).alias("category_id"),
+                 s[idx].alias("percent"))
         for idx, cid, _ in categories
     ])
-    kept = F.filter(pairs, lambda p: p["percent"].isNotNull())
     ordered = F.transform(
-        F.sort_array(kept),
+        F.sort_array(F.filter(pairs, lambda p: p["percent"].isNotNull())),
         lambda p: F.struct(p["idx"].alias("idx"), p["category_id"].alias("category_id"), p["percent"].alias("percent")),
     )
-    n = F.size(ordered)
+    staged = df.withColumn("_ordered", ordered)
+    n = F.size("_ordered")
     k = F.when(limit.isNull(), n).when(limit <= 0, F.lit(0)).otherwise(F.least(limit, n))
-    # slice needs a positive length; the filter then empties the array when k is 0
-    return F.filter(F.slice(ordered, 1, F.greatest(k, F.lit(1))), lambda p, i: i < k)
+    cut = F.when(k > 0, F.slice(F.col("_ordered"), F.lit(1), k)).otherwise(
+        F.filter(F.col("_ordered"), lambda p: F.lit(False)))
+    return staged.withColumn(out, cut).drop("_ordered")
 
 
 def top_k(first: DataFrame, requests: DataFrame, categories: list[tuple[int, int, str]]) -> DataFrame:
     """Ranks 1..k per request from its reply, k from the request's limit."""
     limits = requests.select("request_id", "limit").dropDuplicates(["request_id"])
-    joined = first.join(limits, "request_id", "left")
-    ranked = joined.select(
-        "request_id",
-        F.posexplode(ranked_categories(scores_array(F.col("prediction"), categories), categories, F.col("limit")))
-        .alias("_pos", "_c"),
-    )
+    # the score array is built once per row, then indexed by the ranking
+    joined = first.join(limits, "request_id", "left").select(
+        "request_id", "limit", scores_array(F.col("prediction"), categories).alias("_scores"))
+    ranked = with_ranked_categories(joined, "_scores", categories, F.col("limit"), "_ranked").select(
+        "request_id", F.posexplode("_ranked").alias("_pos", "_c"))
     return ranked.select(
         "request_id", (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_c.category_id").alias("category_id"), F.col("_c.percent").alias("percent"),
@@ -132,12 +137,13 @@ def top_k(first: DataFrame, requests: DataFrame, categories: list[tuple[int, int
 
 def predicted(first: DataFrame, categories: list[tuple[int, int, str]]) -> DataFrame:
     """First maximum percentage in class-index order (NULLs ignored), decoded to id and name."""
-    scores = scores_array(F.col("prediction"), categories)
-    best = F.array_max(scores)
-    idx = (F.array_position(scores, best) - 1).cast("int")
+    with_scores = first.withColumn("_scores", scores_array(F.col("prediction"), categories))
+    with_best = with_scores.withColumn("_best", F.array_max("_scores"))
+    best = F.col("_best")
+    idx = (F.array_position(F.col("_scores"), best) - 1).cast("int")
     ids = F.array(*[F.lit(cid) for _, cid, _ in categories])
     names = F.array(*[F.lit(name) for _, _, name in categories])
-    return first.where(best.isNotNull()).select(
+    return with_best.where(best.isNotNull()).select(
         "request_id", "model_version",
         idx.alias("category_index"),
         F.try_element_at(ids, idx + 1).alias("category_id"),

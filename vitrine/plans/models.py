@@ -410,10 +410,9 @@ def ranked_results(checked: DataFrame, scores: DataFrame, categories: list[tuple
     """
     percents = F.transform(F.col("probability"), lambda p: F.rint(p * 10000) / 100)
     accepted = checked.where(F.col("reject_reason").isNull()).select("request_id", "product_id", "route", "limit")
-    scored = accepted.join(scores.select("request_id", "probability"), "request_id")
-    ranked = scored.select(
-        "request_id", "product_id", "route",
-        F.posexplode(rp.ranked_categories(percents, categories, F.col("limit"))).alias("_pos", "_c"),
+    scored = accepted.join(scores.select("request_id", percents.alias("_percents")), "request_id")
+    ranked = rp.with_ranked_categories(scored, "_percents", categories, F.col("limit"), "_ranked").select(
+        "request_id", "product_id", "route", F.posexplode("_ranked").alias("_pos", "_c"),
     ).select(
         "request_id", "product_id", "route", F.lit(None).cast("string").alias("reject_reason"),
         (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c.category_id").alias("category_id"),
