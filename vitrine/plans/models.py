@@ -356,23 +356,33 @@ def accepted_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_routes(requests_checked: DataFrame, images: DataFrame, bundle: Bundle) -> DataFrame:
-    """``request_id, category_index, probability`` for accepted requests, each by its route's model."""
+    """``request_id, category_index, probability`` for accepted requests, each by its route's model.
+
+    Text is featurised once for the text and fusion routes, and each image is
+    embedded once for the image and fusion routes; both are materialised and
+    shared by the models that read them.
+    """
     accepted = requests_checked.where(F.col("reject_reason").isNull())
     inputs = rq.scoring_input(accepted).join(accepted.select("request_id", "route"), "request_id")
     tspec, tstate = bundle.models["text"]
     ispec, istate = bundle.models["image"]
     fspec, fstate = bundle.models["fusion"]
-    text_rows = inputs.where(F.col("route") == "text")
-    text_feats = transform_text_features(text_rows.select("request_id", "designation", "description"),
-                                         bundle.vocabulary, "request_id")
-    text_scores = tr.predict(text_feats, tspec, tstate, "request_id")
+    routes = inputs.select("request_id", "route")
+
+    with_text = inputs.where(F.col("route").isin("text", "fusion"))
+    text_feats = cut_lineage(transform_text_features(
+        with_text.select("request_id", "designation", "description"), bundle.vocabulary, "request_id"
+    ).join(routes, "request_id"))
+    text_scores = tr.predict(text_feats.where(F.col("route") == "text"), tspec, tstate, "request_id")
+    f_txt = tr.predict(text_feats.where(F.col("route") == "fusion"), tspec, tstate, "request_id",
+                       hidden_layer=0).select("request_id", "hidden")
+
     files = images.select("path", "image")
-    image_rows = inputs.where(F.col("route") == "image").select("request_id", F.col("image_path").alias("path"))
-    image_scores = tr.predict(image_features(image_rows.join(files, "path"), "request_id"), ispec, istate, "request_id")
-    fusion_rows = inputs.where(F.col("route") == "fusion")
-    f_img = image_features(fusion_rows.select("request_id", F.col("image_path").alias("path")).join(files, "path"),
-                           "request_id")
-    f_txt = text_hidden(fusion_rows, "request_id", tspec, tstate, bundle.vocabulary)
+    with_image = inputs.where(F.col("route").isin("image", "fusion")).select(
+        "request_id", F.col("image_path").alias("path"))
+    img_feats = cut_lineage(image_features(with_image.join(files, "path"), "request_id").join(routes, "request_id"))
+    image_scores = tr.predict(img_feats.where(F.col("route") == "image"), ispec, istate, "request_id")
+    f_img = img_feats.where(F.col("route") == "fusion").select("request_id", "features")
     fusion_scores = tr.predict(fused(f_txt, f_img, "request_id"), fspec, fstate, "request_id")
     return text_scores.unionByName(image_scores).unionByName(fusion_scores)
 
