@@ -170,3 +170,27 @@ def reply_accuracy(
         F.count(F.lit(1)).alias("judged"),
         F.count(F.when(F.col("category_id") == F.col("truth"), 1)).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("judged"))
+
+
+def wide_scores(scores: DataFrame, key: str, categories: list[tuple[int, int, str]]) -> DataFrame:
+    """``key`` and one percentage column per category id (in class-index order)
+    from a ``probability`` array: probability x 100, rounded half to even to
+    two decimals. More probabilities than categories is an error."""
+    n = len(categories)
+    checked = scores.withColumn(
+        "_p", F.when(F.size("probability") <= n, F.col("probability")).otherwise(
+            F.raise_error(F.lit(f"more class probabilities than the {n} categories"))))
+    return checked.select(
+        key, *[(F.rint(F.col("_p")[idx] * 10000) / 100).alias(str(cid)) for idx, cid, _ in categories]
+    )
+
+
+def reply_bodies(wide: DataFrame, key: str, product_col: str, categories: list[tuple[int, int, str]]) -> DataFrame:
+    """``key, body``: the reply document ``{"predictions": [{"product_id": ..., "<id>": "<percent>", ...}]}``
+    for each row of a wide score table, percentages as strings."""
+    entries = [F.struct(F.lit("product_id").alias("k"), F.col(product_col).cast("string").alias("v"))]
+    entries += [F.struct(F.lit(str(cid)).alias("k"), F.col(str(cid)).cast("string").alias("v"))
+                for _, cid, _ in categories]
+    prediction = F.map_from_entries(F.array(*entries))
+    body = F.to_json(F.struct(F.array(prediction).alias("predictions")))
+    return wide.select(key, body.alias("body"))

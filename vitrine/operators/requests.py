@@ -132,6 +132,14 @@ def account_lookup(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def lookup_by_email(emails: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each requested ``email`` with its account, or ``found = false`` (exact match)."""
+    acc = accounts.select("email", F.col("id").alias("account_id"), "is_active", "is_admin", F.lit(True).alias("_hit"))
+    return emails.select("email").distinct().join(acc, "email", "left").select(
+        "email", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), "account_id", "is_active", "is_admin"
+    )
+
+
 def outcomes_daily(validated: DataFrame) -> DataFrame:
     outcome = F.coalesce(F.col("reject_reason"), F.col("route"))
     return validated.groupBy(F.to_date("received_at").alias("day"), outcome.alias("outcome")).agg(
