@@ -56,18 +56,29 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = 2_000_000,
     salts: int = 32,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large fact table to a lookup table keyed by ``on``.
 
     The lookup side is broadcast only when its row count is checked to be
-    below ``max_broadcast_rows``. Otherwise the join shuffles, with the big
-    side salted over ``salts`` buckets and the lookup side replicated per
-    salt, so that a key holding a large share of the rows is spread over
-    ``salts`` tasks instead of one.
+    below ``max_broadcast_rows``. Otherwise the join shuffles with salting:
+    rows of a hot key are spread over ``salts`` tasks and its lookup row is
+    replicated per salt. With ``hot_keys`` (a bounded list, e.g. a top-k by
+    frequency) only those keys are salted; without it every key is.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(small, max_broadcast_rows):
         return big.join(F.broadcast(small), keys, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(k) for k in big.columns]), F.lit(salts)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = F.pmod(F.xxhash64(*[F.col(k) for k in big.columns]), F.lit(salts))
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    if hot_keys is None:
+        salted_big = big.withColumn("_salt", spread)
+        salted_small = small.withColumn("_salt", F.explode(every))
+    else:
+        # a bounded top list of keys: broadcast by construction
+        hot = F.broadcast(hot_keys.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+        salted_big = big.join(hot, keys, "left").withColumn(
+            "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))).drop("_hot")
+        salted_small = small.join(hot, keys, "left").withColumn(
+            "_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0))))).drop("_hot")
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")

@@ -60,15 +60,19 @@ def fit_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def tfidf(counts: DataFrame, vocabulary: DataFrame, key: str, max_broadcast_terms: int = 2_000_000) -> DataFrame:
+def tfidf(
+    counts: DataFrame, vocabulary: DataFrame, key: str, max_broadcast_terms: int = 2_000_000, hot_terms: int = 1000
+) -> DataFrame:
     """``key, term_index, weight``: count * idf, L2-normalised per document.
 
     Terms missing from the vocabulary are dropped. The vocabulary is broadcast
-    only below ``max_broadcast_terms`` rows; above, a salted shuffle join keeps
-    very common terms from landing in one task.
+    only below ``max_broadcast_terms`` rows; above, the ``hot_terms`` terms
+    with the highest document frequency are salted in a shuffle join so very
+    common terms do not land in one task.
     """
     vocab = vocabulary.select("term", "term_index", "idf")
-    joined = lookup_join(counts, vocab, "term", max_broadcast_rows=max_broadcast_terms)
+    hot = vocabulary.orderBy(F.col("df").desc(), F.col("term")).limit(hot_terms).select("term")
+    joined = lookup_join(counts, vocab, "term", max_broadcast_rows=max_broadcast_terms, hot_keys=hot)
     raw = joined.select(key, "term_index", (F.col("n") * F.col("idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term_index", (F.col("_raw") / norm).alias("weight"))
