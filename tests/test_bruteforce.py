@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions that
+"""Queries without an SQL statement of their result, checked against plain-Python versions that
 read the same tables row by row."""
 
 from __future__ import annotations

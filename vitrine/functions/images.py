@@ -34,7 +34,7 @@ def content_box(img: np.ndarray) -> tuple[int, int, int, int]:
 
 
 def legacy_box(img: np.ndarray) -> tuple[int, int, int, int]:
-    """The box of the single-machine trimming this library replaces: one row or
+    """A compatibility box for images prepared by earlier tooling: one row or
     column of content is lost on every side, and a margin of ``height - 1`` or
     more on any side (or an all-white image) leaves the image uncropped."""
     h, w = img.shape[:2]
