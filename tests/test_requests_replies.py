@@ -19,7 +19,7 @@ def test_requests_match_sql(spark, tables_dir, duckdb_con, name):
     assert_same_rows(getattr(R, name)(spark, tables_dir), duckdb_con, getattr(R, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["long_scores", "top_k_categories", "predicted_category"])
+@pytest.mark.parametrize("name", ["long_scores", "top_k_categories", "predicted_category", "reply_accuracy"])
 def test_replies_match_sql(spark, tables_dir, duckdb_con, name):
     assert_same_rows(getattr(P, name)(spark, tables_dir), duckdb_con, getattr(P, name.upper() + "_SQL"))
 

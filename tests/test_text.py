@@ -14,7 +14,8 @@ from vitrine.plans import dataset as D
 from vitrine.plans import text as X
 
 
-@pytest.mark.parametrize("name", ["tokenize_text", "fit_vocabulary_idf", "tfidf_vectors", "duplicate_listings"])
+@pytest.mark.parametrize("name", ["tokenize_text", "fit_vocabulary_idf", "tfidf_vectors", "duplicate_listings",
+                                  "category_top_terms"])
 def test_matches_sql(spark, tables_dir, duckdb_con, name):
     assert_same_rows(getattr(X, name)(spark, tables_dir), duckdb_con, getattr(X, name.upper() + "_SQL"))
 

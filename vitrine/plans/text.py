@@ -235,3 +235,17 @@ def vocabulary_size_estimate(spark: SparkSession, tables_dir: str, rsd: float =
     return tokens.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens")).select(
         F.lit(n_docs).cast("long").alias("documents"), "distinct_tokens"
     )
+
+CATEGORY_TOP_TERMS_SQL = f"""WITH {DOC_TERMS_CTE},
+raw AS (SELECT tf.row_id, v.term, tf.n * v.idf AS w FROM tf JOIN vocab v USING (term)),
+wt AS (SELECT row_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY row_id)) AS weight FROM raw),
+labels1 AS (SELECT row_id, min(prdtypecode) AS prdtypecode FROM product_labels
+            WHERE prdtypecode IS NOT NULL GROUP BY row_id HAVING count(DISTINCT prdtypecode) = 1),
+lst AS (SELECT DISTINCT c.row_id, l.prdtypecode FROM catalogue c JOIN labels1 l USING (row_id)
+        WHERE l.prdtypecode IN (SELECT category_id FROM category_codes)),
+sizes AS (SELECT prdtypecode, count(*) AS n FROM lst GROUP BY 1),
+sums AS (SELECT lst.prdtypecode, wt.term, sum(weight) AS s FROM wt JOIN lst USING (row_id) GROUP BY 1, 2),
+rk AS (SELECT sums.prdtypecode, term, s / n AS mean_weight,
+              row_number() OVER (PARTITION BY sums.prdtypecode ORDER BY s / n DESC, term) AS rank
+       FROM sums JOIN sizes USING (prdtypecode))
+SELECT prdtypecode AS category_id, CAST(rank AS INTEGER) AS rank, term, mean_weight FROM rk WHERE rank <= 10"""
