@@ -193,6 +193,11 @@ class FitResult:
     run_dir: str
 
 
+def _write_state(spark: SparkSession, state: np.ndarray, path: str) -> None:
+    rows = [(c, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, d) for c, d in _chunks(state)]
+    spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(path)
+
+
 def _read_state(spark: SparkSession, path: str, size: int) -> np.ndarray:
     return _from_chunks(spark.read.schema(STATE_SCHEMA).parquet(path).collect(), size)
 
@@ -215,8 +220,8 @@ def fit(
     """Train with early stopping on validation accuracy, checkpointing every epoch.
 
     ``table`` comes from :func:`training_table`. ``run_dir`` holds
-    ``state/epoch=N`` (each epoch's averaged state), ``history`` (one row per
-    epoch) and ``best`` (the best epoch so far). A run whose ``run_dir`` has a
+    ``state/epoch=N`` (the state of each epoch that improved), ``history``
+    (one row per epoch) and ``best`` (the best epoch so far). A run whose ``run_dir`` has a
     best epoch resumes from that epoch's state. A state is kept as best only
     when it beats every earlier one, starting with the untrained state.
     ``max_epochs_this_call`` interrupts on purpose (to test resuming).
@@ -238,13 +243,7 @@ def fit(
     epoch = start
     while True:
         train_now = epoch < start + epochs and not (max_epochs_this_call is not None and trained >= max_epochs_this_call)
-        path = f"{run_dir}/state/epoch={epoch}"
-        job = run_epoch(table, spec, state, epoch, train=train_now)
-        if train_now:
-            job.write.mode("overwrite").parquet(path)
-            rows = spark.read.schema(STATE_SCHEMA).parquet(path).collect()
-        else:
-            rows = job.collect()
+        rows = run_epoch(table, spec, state, epoch, train=train_now).collect()
         head = next(r for r in rows if r["chunk"] == 0)
         val_acc = head["val_correct"] / head["val_n"] if head["val_n"] else 0.0
         val_loss = head["val_loss"] / head["val_n"] if head["val_n"] else float("nan")
@@ -258,6 +257,8 @@ def fit(
                 "append").parquet(history_path)
             if val_acc > best_acc:
                 best_acc, best_epoch, best_state, waited = val_acc, p_epoch, state.copy(), 0
+                # only improving states are kept: they are what a restart resumes from
+                _write_state(spark, state, f"{run_dir}/state/epoch={p_epoch}")
                 spark.createDataFrame([(p_epoch, val_acc)], "epoch int, val_accuracy double").write.mode(
                     "overwrite").parquet(best_path)
             else:
