@@ -67,3 +67,19 @@ def test_text_featurizer_pipeline(spark, tables_dir):
     model = Pipeline(stages=[TextFeaturizer("row_id")]).fit(listings)
     out = model.transform(listings)
     assert out.count() == 200 and {"indices", "values"} <= set(out.columns)
+
+
+def test_reply_json_round_trip(spark, tables_dir):
+    from vitrine.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    cats = rp.category_list(t.category_codes)
+    usable, _ = rp.parse_replies(t.model_replies)
+    wide = rp.wide_percentages(usable, cats).where("position = 1").drop("position")
+    bodies = rp.reply_bodies(wide, "reply_id", "product_id", cats).join(
+        wide.select("reply_id", "request_id", "model_version"), "reply_id"
+    ).select("reply_id", "request_id", "model_version", F.lit(200).alias("status"), "body")
+    again, rejected = rp.parse_replies(bodies)
+    assert rejected.count() == 0
+    back = rp.wide_percentages(again, cats).drop("position")
+    assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
