@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination
+from vitrine.llm import decontamination, secrets
 from vitrine.sources.tables import table_path
 
 
@@ -30,3 +30,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many secrets of each basic kind its text holds, and where all secrets lie."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = [r.kind for r in secrets.BASE_RULES]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("secrets")).alias("spans"),
+    )
