@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, secrets
+from vitrine.llm import decontamination, lines, mixing, secrets
+from vitrine.session import cut_lineage
 from vitrine.sources.tables import table_path
 
 
@@ -44,3 +45,17 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
         secrets.spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its lines, how many of them an earlier document holds, and a digest of the text without those."""
+    kept = lines.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its size in words, its source's size and target, and the words that the mix takes of it."""
+    sized = cut_lineage(_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    mixed = mixing.mix_sources(sized, F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
