@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, lines, mixing, secrets
+from vitrine.llm import decontamination, lines, mixing, quality_rules, secrets, stats, urls
 from vitrine.session import cut_lineage
 from vitrine.sources.tables import table_path
 
@@ -59,3 +59,31 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     mixed = mixing.mix_sources(sized, F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+#: Which parts of the web the corpus takes.
+URL_POLICY = (
+    urls.UrlRule("allow", "org", "/"),
+    urls.UrlRule("block", "example.org", "/es/"),
+    urls.UrlRule("block", "example.org", "/en/1"),
+    urls.UrlRule("allow", "com", "/fr/"),
+    urls.UrlRule("block", "com", "/de/"),
+)
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host and path of its URL, the policy rule that fits it, and whether the page may be used."""
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages"), URL_POLICY)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the counts that quality rules read, and whether it breaks a base rule or a proven cutoff."""
+    measured = cut_lineage(_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", stats.text_stats(F.col("text")).alias("stats")))
+    good = quality_rules.labelled_good(measured, _table(spark, tables_dir, "labels"))
+    cutoffs = quality_rules.choose_cutoffs(good, "stats", "lang")
+    return measured.select(
+        "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
+        quality_rules.fails_base_rules(F.col("stats")).alias("base_failed"),
+        quality_rules.passes(F.col("stats"), F.col("lang"), cutoffs).alias("kept"))
