@@ -14,7 +14,7 @@ from vitrine.llm.words import slices
 from vitrine.session import ship_package
 
 
-def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, shard_bytes: int = 8 << 20):
+def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, shard_bytes: int = 4 << 20):
     """A Spark function of one text column.
 
     ``make`` runs once per task and returns the function that turns an array of
@@ -31,5 +31,4 @@ def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: s
             parts = [function(shard).cast(result_type) for shard in slices(batch, shard_bytes)]
             yield pa.concat_arrays(parts) if parts else pa.array([], result_type)
 
-    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return arrow_udf(apply, returns).asNondeterministic()

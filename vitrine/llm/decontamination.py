@@ -146,7 +146,7 @@ def find_benchmark_matches(
     item_text: str = "text",
     window: int = 10,
     block_bytes: int = 16 << 20,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add ``benchmark_matches`` and ``benchmark_n_words`` to the documents.
 

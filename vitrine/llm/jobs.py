@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, lines, mixing, quality_rules, secrets, stats, urls
+from vitrine.llm import decontamination, lines, mixing, near_duplicate, quality_rules, secrets, stats, urls
 from vitrine.session import cut_lineage
 from vitrine.sources.tables import table_path
 
@@ -87,3 +87,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
         quality_rules.fails_base_rules(F.col("stats")).alias("base_failed"),
         quality_rules.passes(F.col("stats"), F.col("lang"), cutoffs).alias("kept"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: size of its shingle set, its group of near-duplicates, and whether it is the one to keep."""
+    groups = near_duplicate.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
