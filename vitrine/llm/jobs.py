@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, lines, mixing, near_duplicate, quality_rules, secrets, stats, urls
+from vitrine.llm import (
+    decontamination, language, lines, mixing, near_duplicate, quality_model, quality_rules, secrets, stats, toxicity,
+    urls,
+)
 from vitrine.session import cut_lineage
 from vitrine.sources.tables import table_path
 
@@ -93,3 +96,37 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: size of its shingle set, its group of near-duplicates, and whether it is the one to keep."""
     groups = near_duplicate.near_duplicate_groups(_table(spark, tables_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    """Which of the folds a document is in, from a checksum of its id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its language as learned from the labelled documents of four of five folds."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _fold("doc_id", 5) == 0
+    model = language.learn_languages(documents.where(~held_out))
+    found = language.identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is good, learned from good and unlabelled texts of four of five folds."""
+    held_out = _fold("doc_id", 5) == 0
+    measured = cut_lineage(_table(spark, tables_dir, "documents").select("doc_id", stats.text_stats(F.col("text")).alias("stats")))
+    model = quality_model.learn_quality(measured.where(~held_out), _table(spark, tables_dir, "labels").where(~held_out))
+    score = F.col("quality_score")
+    return quality_model.score_quality(measured, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is toxic, learned from the labelled texts of two of three folds."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 3) == 1
+    model = toxicity.learn_toxicity(documents.where(~held_out), _table(spark, tables_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
