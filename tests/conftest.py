@@ -7,15 +7,10 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
+from helpers import duck
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "catalogue", "product_labels", "category_codes", "product_images", "score_requests",
-    "model_replies", "feedback", "feedback_posts", "accounts", "account_changes", "epoch_log",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -49,15 +44,6 @@ def spark(tmp_path_factory) -> SparkSession:
     session.stop()
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duckdb_con(tables_dir):
     return duck(tables_dir)

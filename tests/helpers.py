@@ -4,8 +4,25 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+TABLES = [
+    "catalogue", "product_labels", "category_codes", "product_images", "score_requests",
+    "model_replies", "feedback", "feedback_posts", "accounts", "account_changes", "epoch_log",
+]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None:

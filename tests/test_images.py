@@ -17,16 +17,12 @@ def test_trim_golden_cases():
     img = _white(10, 10)
     img[2:8, 3:7] = 0
     assert K.content_box(img) == (2, 3, 6, 4)
-    assert K.legacy_box(img)[2:] == (4, 2)
     full = np.zeros((10, 10, 3), dtype=np.uint8)
     assert K.content_box(full) == (0, 0, 10, 10)
-    assert K.legacy_box(full)[2:] == (8, 8)
     assert K.content_box(_white(6, 5)) == (0, 0, 6, 5)
-    assert K.legacy_box(_white(6, 5)) == (0, 0, 6, 5)
     wide = _white(4, 20)
     wide[:, 8:12] = 7
     assert K.content_box(wide)[2:] == (4, 4)
-    assert K.legacy_box(wide) == (0, 0, 4, 20)
 
 
 def test_pad_golden_case():

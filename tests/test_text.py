@@ -90,13 +90,11 @@ def test_text_features_fit_on_train_only(spark, tables_dir):
             assert math.isclose(sum(v * v for v in r["values"]), 1.0, abs_tol=1e-9)
 
 
-def test_salted_lookup_join_matches_plain_join(spark):
+def test_lookup_join_matches_plain_join(spark):
     from vitrine.operators.ranking import lookup_join
 
     # made-up rows for the test: key 1 is hot
     big = spark.createDataFrame([(i, 1 if i % 3 else i) for i in range(300)], "id long, k long")
     small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 300, 3)] + [(1, "hot")], "k long, v string")
     want = sorted(map(tuple, big.join(small, "k").collect()))
-    for hot in (None, spark.createDataFrame([(1,)], "k long")):
-        got = sorted(map(tuple, lookup_join(big, small, "k", max_broadcast_rows=5, salts=4, hot_keys=hot).collect()))
-        assert got == want
+    assert sorted(map(tuple, lookup_join(big, small, "k").collect())) == want

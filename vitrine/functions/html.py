@@ -18,24 +18,31 @@ from pyspark.sql.types import StringType
 from vitrine.session import ship_package
 
 
-class _TextCollector(HTMLParser):
+class _TextNodes(HTMLParser):
+    """Collects text nodes. The parser may hand over one node in pieces; only markup ends a node."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
+        self.nodes = [""]
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
-        self.parts.append(" ")
+        self.nodes[-1] += data
+
+    def _end_node(self, *_) -> None:
+        self.nodes.append("")
+
+    handle_starttag = handle_endtag = handle_startendtag = _end_node
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_node
 
 
 def strip_html_text(value: str | None) -> str | None:
     """Visible text of an HTML fragment, references decoded, outer white space removed."""
     if value is None:
         return None
-    parser = _TextCollector()
+    parser = _TextNodes()
     parser.feed(value)
     parser.close()
-    return "".join(parser.parts).strip()
+    return "".join(f"{node} " for node in parser.nodes if node).strip()
 
 
 @pandas_udf(StringType())

@@ -33,34 +33,8 @@ def content_box(img: np.ndarray) -> tuple[int, int, int, int]:
     return int(rows[0]), int(cols[0]), int(rows[-1] - rows[0] + 1), int(cols[-1] - cols[0] + 1)
 
 
-def legacy_box(img: np.ndarray) -> tuple[int, int, int, int]:
-    """A compatibility box for images prepared by earlier tooling: one row or
-    column of content is lost on every side, and a margin of ``height - 1`` or
-    more on any side (or an all-white image) leaves the image uncropped."""
-    h, w = img.shape[:2]
-    white_row = (img[:, :, :3] == WHITE).all(axis=(1, 2))
-    white_col = (img[:, :, :3] == WHITE).all(axis=(0, 2))
-
-    def count(flags, limit):
-        n = 1
-        while n - 1 < len(flags) and flags[n - 1] and n < limit:
-            n += 1
-        return n
-
-    top = count(white_row, h)
-    bottom = count(white_row[::-1], h)
-    left = count(white_col, h)
-    right = count(white_col[::-1], h)
-    if max(top, bottom, left, right) >= h:
-        return 0, 0, h, w
-    new_h, new_w = h - top - bottom, w - left - right
-    if new_h <= 0 or new_w <= 0:
-        return 0, 0, h, w
-    return top, left, new_h, new_w
-
-
-def trim(img: np.ndarray, legacy_bounds: bool = False) -> np.ndarray:
-    top, left, h, w = legacy_box(img) if legacy_bounds else content_box(img)
+def trim(img: np.ndarray) -> np.ndarray:
+    top, left, h, w = content_box(img)
     return img[top:top + h, left:left + w]
 
 

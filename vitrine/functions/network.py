@@ -131,7 +131,7 @@ def _sum_by_index(indices: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
 
 def forward(spec: NetSpec, params: list[np.ndarray], batch: Batch, dtype=np.float64) -> tuple[np.ndarray, list[np.ndarray]]:
     """Inference pass: class probabilities and the hidden activations."""
-    ws = [p.astype(dtype) for p in params]
+    ws = [p.astype(dtype, copy=False) for p in params]
     hidden = []
     z = _first_layer(batch if batch.x is None else Batch(batch.n, x=batch.x.astype(dtype)), ws[0], ws[1])
     for k in range(1, len(spec.sizes) - 1):

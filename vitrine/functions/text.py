@@ -30,3 +30,12 @@ def normalised_key(text: Column) -> Column:
     """Lower-cased text with white-space runs collapsed to one space and trimmed."""
     collapsed = F.regexp_replace(F.lower(text), r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
+
+
+def json_object(body: Column, schema: str) -> Column:
+    """``body`` parsed as one JSON object of ``schema``; NULL for anything else, also for text after the object.
+
+    Spark's parser stops after the first value, so the body is parsed as the only element of a list.
+    """
+    found = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")), f"v array<struct<{schema.replace(' ', ':', 1)}>>")["v"]
+    return F.when(F.size(found) == 1, F.get(found, 0))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
+from vitrine.functions import network as nn
 from vitrine.session import ship_package
 
 
@@ -31,26 +33,14 @@ def apply_batch_model(
     return udf(features)
 
 
-def network_predictor(spec, params_path: str) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
-    """A factory loading a saved classifier from ``params_path`` (a folder of
-    chunk files readable by every worker) and returning its probability function."""
+def network_predictor(spec: nn.NetSpec, params: Broadcast) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+    """A factory that takes a classifier's broadcast parameters and returns its probability function."""
 
     def make():
-        import pyarrow.parquet as pq
-
-        from vitrine.functions import network as nn
-
-        table = pq.read_table(params_path.removeprefix("file:")).to_pylist()
-        flat = np.zeros(spec.n_params(), dtype=np.float32)
-        for row in table:
-            piece = np.frombuffer(row["data"], dtype=np.float32)
-            start = row["chunk"] * (1 << 20)
-            flat[start:start + piece.size] = piece
-        params = nn.split_params(spec, flat)
+        weights = nn.split_params(spec, params.value)
 
         def predict(x: np.ndarray) -> np.ndarray:
-            probs, _ = nn.forward(spec, params, nn.Batch(len(x), x=np.asarray(x, dtype=np.float32)))
-            return probs
+            return nn.forward(spec, weights, nn.Batch(len(x), x=np.asarray(x, dtype=np.float32)))[0].round(12)
 
         return predict
 

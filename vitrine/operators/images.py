@@ -54,16 +54,8 @@ def arrow_column(values: list, dtype: pa.DataType) -> pa.Array:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy Python work at least one task per core.
-
-    A small table stored as one file scans as a single partition; it is
-    redistributed round-robin. Large inputs already scan as many partitions
-    and are left alone (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal rows out evenly by their key: a file of a few megabytes may hold minutes of pixel work."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.columns[0])
 
 
 def map_rows(
@@ -129,7 +121,7 @@ def image_shapes(images: DataFrame) -> DataFrame:
     return map_rows(flat_images(images), fn, schema)
 
 
-def trim_white_borders(images: DataFrame, legacy_bounds: bool = False) -> DataFrame:
+def trim_white_borders(images: DataFrame) -> DataFrame:
     """Content box of each colour image and the byte total of the cropped pixels."""
     schema = T.StructType([
         T.StructField("path", T.StringType()), T.StructField("top", T.IntegerType()),
@@ -139,7 +131,7 @@ def trim_white_borders(images: DataFrame, legacy_bounds: bool = False) -> DataFr
 
     def fn(r: dict) -> tuple:
         img = _pixels(r)
-        top, left, h, w = K.legacy_box(img) if legacy_bounds else K.content_box(img)
+        top, left, h, w = K.content_box(img)
         total = int(img[top:top + h, left:left + w].sum(dtype=np.int64))
         return (r["path"], top, left, h, w, total)
 

@@ -1,4 +1,4 @@
-"""Exact ranks and size-checked joins that hold up under skew.
+"""Exact ranks and lookup joins that hold up under skew.
 
 A window over the whole table (or over one huge group) runs in a single task.
 ``with_global_rank`` instead range-partitions the rows by the requested order,
@@ -44,41 +44,10 @@ def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "
     )
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a large fact table to a lookup table keyed by ``on``; a key may hold any share of the facts.
 
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = 2_000_000,
-    salts: int = 32,
-    hot_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Join a large fact table to a lookup table keyed by ``on``.
-
-    The lookup side is broadcast only when its row count is checked to be
-    below ``max_broadcast_rows``. Otherwise the join shuffles with salting:
-    rows of a hot key are spread over ``salts`` tasks and its lookup row is
-    replicated per salt. With ``hot_keys`` (a bounded list, e.g. a top-k by
-    frequency) only those keys are salted; without it every key is.
+    The lookup is stored first. Spark then knows its bytes and broadcasts it if they are few, and otherwise
+    shuffles both sides plainly, which lets it split the tasks of dominating keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), keys, how)
-    spread = F.pmod(F.xxhash64(*[F.col(k) for k in big.columns]), F.lit(salts))
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    if hot_keys is None:
-        salted_big = big.withColumn("_salt", spread)
-        salted_small = small.withColumn("_salt", F.explode(every))
-    else:
-        # a bounded top list of keys: broadcast by construction
-        hot = F.broadcast(hot_keys.select(*keys).distinct().withColumn("_hot", F.lit(True)))
-        salted_big = big.join(hot, keys, "left").withColumn(
-            "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))).drop("_hot")
-        salted_small = small.join(hot, keys, "left").withColumn(
-            "_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0))))).drop("_hot")
-    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
+    return big.join(cut_lineage(small), on, how)

@@ -2,7 +2,7 @@
 tables, top-k ranking, predicted category and reply accuracy.
 
 A reply body is ``{"predictions": [{"product_id": "...", "<category id>": "<percent>", ...}]}``
-with percentages as strings. Bodies are parsed once with ``from_json`` into a
+with percentages as strings. Bodies are parsed once into a
 ``map<string,string>`` per prediction, so any set of category ids is accepted.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import json_object
 from vitrine.operators.ranking import lookup_join
 
 REPLY_SCHEMA = "predictions array<map<string,string>>"
@@ -24,10 +25,11 @@ def category_list(category_codes: DataFrame) -> list[tuple[int, int, str]]:
 
 def parse_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(usable, rejected)``: usable replies carry ``predictions``; the rest carry a reason."""
-    parsed = replies.withColumn("_parsed", F.from_json("body", REPLY_SCHEMA))
+    parsed = replies.withColumn("_parsed", json_object(F.col("body"), REPLY_SCHEMA))
+    no_objects = F.exists("_parsed.predictions", lambda p: p.isNull())
     reason = (
         F.when(F.col("status") != 200, "status")
-        .when(F.col("_parsed").isNull() | F.col("_parsed.predictions").isNull(), "unparseable")
+        .when(F.col("_parsed.predictions").isNull() | no_objects, "unparseable")
     )
     tagged = parsed.withColumn("reason", reason)
     usable = tagged.where(F.col("reason").isNull()).select(
@@ -153,18 +155,16 @@ def predicted(first: DataFrame, categories: list[tuple[int, int, str]]) -> DataF
 
 
 def reply_accuracy(
-    predictions: DataFrame, requests: DataFrame, product_truth: DataFrame, max_broadcast_rows: int = 2_000_000
+    predictions: DataFrame, requests: DataFrame, product_truth: DataFrame
 ) -> DataFrame:
     """Judged requests, correct ones and accuracy per model version.
 
-    ``product_truth`` is ``product_key string, truth int``. The join on the
-    product id is size-checked or salted: one product may take a large share
-    of the requests.
+    ``product_truth`` is ``product_key string, truth int``. One product may take a large share of the requests.
     """
     req = requests.select("request_id", F.col("product_id").alias("product_key")).dropDuplicates(["request_id"])
     judged = lookup_join(
         predictions.select("request_id", "model_version", "category_id").join(req, "request_id"),
-        product_truth, "product_key", "inner", max_broadcast_rows,
+        product_truth, "product_key",
     )
     return judged.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("judged"),

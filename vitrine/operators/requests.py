@@ -39,19 +39,18 @@ def with_route(requests: DataFrame) -> DataFrame:
     return requests.withColumn("route", route(F.col("designation"), F.col("description"), F.col("image_path")))
 
 
-def image_status(requests: DataFrame, images: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def image_status(requests: DataFrame, images: DataFrame) -> DataFrame:
     """Requests with ``_found`` and ``_channels`` for their image path.
 
     The distinct requested paths are looked up first (each path once), and the
-    answers are joined back with a size-checked broadcast or a salted join, so
-    a path requested by a third of all calls does not overload one task.
+    answers are joined back, so a path requested by a third of all calls does not overload one task.
     """
     paths = requests.where(present(F.col("image_path"))).select("image_path").distinct()
     files = images.select(F.col("path").alias("image_path"), F.col("image.nChannels").alias("_channels"))
     answers = paths.join(files, "image_path", "left").select(
         "image_path", F.col("_channels").isNotNull().alias("_found"), "_channels"
     )
-    return lookup_join(requests, answers, "image_path", "left", max_broadcast_rows)
+    return lookup_join(requests, answers, "image_path", "left")
 
 
 def reject_reason(

@@ -36,23 +36,23 @@ def stem_table(terms: DataFrame, term_col: str = "term") -> DataFrame:
     return distinct.select("token", french_stem(F.col("token")).alias("stem"))
 
 
-def stemmed_counts(counts: DataFrame, key: str, max_broadcast_terms: int = 2_000_000) -> DataFrame:
+def stemmed_counts(counts: DataFrame, key: str) -> DataFrame:
     """Re-key ``key, term, n`` token counts by stem: ``key, term, n`` with stems as terms."""
-    # materialised once: the size check and the join then reuse the stems
-    stems = cut_lineage(stem_table(counts))
-    mapped = lookup_join(
-        counts.withColumnRenamed("term", "token"), stems, "token", max_broadcast_rows=max_broadcast_terms
-    )
+    counts = cut_lineage(counts)  # the stems and the join both read them; texts are parsed once
+    mapped = lookup_join(counts.withColumnRenamed("term", "token"), stem_table(counts), "token")
     return mapped.groupBy(key, F.col("stem").alias("term")).agg(F.sum("n").alias("n"))
 
 
-def fit_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:
+def fit_vocabulary(counts: DataFrame, n_docs: int, most_terms: int | None = None) -> DataFrame:
     """``term, term_index, df, idf`` from ``(doc, term, n)`` rows over ``n_docs`` documents.
 
     idf = ln((1 + n_docs) / (1 + df)) + 1. term_index is the term's 0-based
     position in code point order (UTF-8 byte order is code point order).
+    ``most_terms`` keeps the terms of most documents only, to bound a model's size.
     """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    if most_terms is not None:
+        df = df.orderBy(F.col("df").desc(), "term").limit(most_terms)
     df = df.withColumn("idf", F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + 1.0)
     ranked = with_global_rank(df, [F.col("term")], "_pos")
     return ranked.select(
@@ -60,19 +60,12 @@ def fit_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def tfidf(
-    counts: DataFrame, vocabulary: DataFrame, key: str, max_broadcast_terms: int = 2_000_000, hot_terms: int = 1000
-) -> DataFrame:
+def tfidf(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """``key, term_index, weight``: count * idf, L2-normalised per document.
 
-    Terms missing from the vocabulary are dropped. The vocabulary is broadcast
-    only below ``max_broadcast_terms`` rows; above, the ``hot_terms`` terms
-    with the highest document frequency are salted in a shuffle join so very
-    common terms do not land in one task.
+    Terms missing from the vocabulary are dropped.
     """
-    vocab = vocabulary.select("term", "term_index", "idf")
-    hot = vocabulary.orderBy(F.col("df").desc(), F.col("term")).limit(hot_terms).select("term")
-    joined = lookup_join(counts, vocab, "term", max_broadcast_rows=max_broadcast_terms, hot_keys=hot)
+    joined = lookup_join(counts, vocabulary.select("term", "term_index", "idf"), "term")
     raw = joined.select(key, "term_index", (F.col("n") * F.col("idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term_index", (F.col("_raw") / norm).alias("weight"))

@@ -13,24 +13,25 @@ random draws are seeded by (seed, epoch, partition), so a run is repeatable.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import network as nn
-from vitrine.session import cut_lineage, ship_package
+from vitrine.session import cut_lineage, ship_package, written
 
 log = logging.getLogger(__name__)
 
 CHUNK_FLOATS = 1 << 20
+#: Tasks that train side by side, at any size of the data; their states are averaged after every epoch.
+PARTITIONS = 4
 STATE_SCHEMA = T.StructType([
     T.StructField("chunk", T.IntegerType()), T.StructField("n", T.DoubleType()),
     T.StructField("loss", T.DoubleType()), T.StructField("correct", T.DoubleType()),
@@ -61,24 +62,29 @@ def _feature_columns(spec: nn.NetSpec) -> list[str]:
     return ["indices", "values"] if spec.sparse_input else ["features"]
 
 
-def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.NetSpec,
-                   rows_per_partition: int = 50_000) -> DataFrame:
+def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.NetSpec) -> DataFrame:
     """Train and validation rows in one table with a fixed partitioning: hashed by
     key, sorted, checkpointed and cached. ``_val`` marks validation rows.
 
     Each epoch job trains on a partition's train rows and, before that, scores
     the incoming state on its validation rows, so one job per epoch both
-    trains and validates.
+    trains and validates. The number of partitions belongs to the method, as
+    their states are averaged, and is the same for any number of rows; bound
+    the rows with :func:`bounded_training_rows`.
     """
     cols = [key, "label", *_feature_columns(spec)]
     both = train.select(*cols, F.lit(False).alias("_val")).unionByName(
         validation.select(*cols, F.lit(True).alias("_val")))
-    n = train.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    fixed = both.repartition(parts, key).sortWithinPartitions(key)
+    fixed = both.repartition(PARTITIONS, key).sortWithinPartitions(key)
     return cut_lineage(fixed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def bounded_training_rows(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` rows to fit a model on, the first in the order of a hash of their key."""
+    chosen = rows.select(key).orderBy(F.xxhash64(key), key).limit(most_rows)
+    return rows.join(chosen, key, "left_semi")
+
+
 def _chunks(state: np.ndarray) -> list[tuple[int, bytes]]:
     return [(i, state[s:s + CHUNK_FLOATS].tobytes()) for i, s in enumerate(range(0, state.size, CHUNK_FLOATS))]
 
@@ -92,7 +98,7 @@ def _from_chunks(rows, size: int) -> np.ndarray:
     return state
 
 
-def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int, train: bool = True) -> DataFrame:
+def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int, train: bool = True) -> list[Row]:
     """One job: validate ``state`` and (when ``train``) run one training pass.
 
     Returns chunk rows of the new state (averaged over partitions, weighted by
@@ -105,6 +111,8 @@ def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int,
     arrow_schema = pa.schema([(f.name, pa.int32() if f.name == "chunk" else
                                (pa.binary() if f.name == "data" else pa.float64())) for f in STATE_SCHEMA.fields])
     seed = spec.seed
+    # Each task takes a share of an epoch's steps. Plain gradient steps are lengthened to match; Adam's adapt.
+    local_spec = replace(spec, learning_rate=spec.learning_rate * PARTITIONS) if spec.optimizer == "sgd" else spec
 
     def epoch_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -123,7 +131,7 @@ def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int,
         loss = correct = 0.0
         if train and len(trn):
             rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            loss, correct = nn.train_epoch(spec, local, to_batch(trn, spec), trn["label"].to_numpy(np.int64), rng)
+            loss, correct = nn.train_epoch(local_spec, local, to_batch(trn, spec), trn["label"].to_numpy(np.int64), rng)
         rows = _chunks(local) if train else [(0, b"")]
         first = [c == 0 for c, _ in rows]
         yield pa.RecordBatch.from_arrays(
@@ -151,10 +159,9 @@ def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int,
         out["data"] = [mean.tobytes()]
         return pd.DataFrame(out)
 
-    out = table.mapInArrow(epoch_fn, STATE_SCHEMA)
-    if table.rdd.getNumPartitions() == 1:
-        return out
-    return out.groupBy("chunk").applyInPandas(average, STATE_SCHEMA)
+    rows = table.mapInArrow(epoch_fn, STATE_SCHEMA).groupBy("chunk").applyInPandas(average, STATE_SCHEMA).collect()
+    bc.destroy()
+    return rows
 
 
 def evaluate(df: DataFrame, spec: nn.NetSpec, state: np.ndarray) -> tuple[float, float, float]:
@@ -202,12 +209,6 @@ def _read_state(spark: SparkSession, path: str, size: int) -> np.ndarray:
     return _from_chunks(spark.read.schema(STATE_SCHEMA).parquet(path).collect(), size)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def fit(
     table: DataFrame,
     spec: nn.NetSpec,
@@ -229,7 +230,7 @@ def fit(
     spark = table.sparkSession
     size = spec.state_size()
     history_path, best_path = f"{run_dir}/history", f"{run_dir}/best"
-    if _exists(spark, best_path):
+    if written(spark, best_path):
         marker = spark.read.parquet(best_path).first()
         best_epoch, best_acc = marker["epoch"], marker["val_accuracy"]
         state = _read_state(spark, f"{run_dir}/state/epoch={best_epoch}", size)
@@ -243,7 +244,7 @@ def fit(
     epoch = start
     while True:
         train_now = epoch < start + epochs and not (max_epochs_this_call is not None and trained >= max_epochs_this_call)
-        rows = run_epoch(table, spec, state, epoch, train=train_now).collect()
+        rows = run_epoch(table, spec, state, epoch, train=train_now)
         head = next(r for r in rows if r["chunk"] == 0)
         val_acc = head["val_correct"] / head["val_n"] if head["val_n"] else 0.0
         val_loss = head["val_loss"] / head["val_n"] if head["val_n"] else float("nan")
@@ -279,7 +280,7 @@ def predict(
 ) -> DataFrame:
     """``key, category_index, probability`` (and ``hidden`` when a layer is asked for).
 
-    Inference is in float64 row by row of each batch, so a row's scores do not
+    Inference is in float64 and rounded to 12 decimals, so a row's scores do not
     depend on the other rows it is batched with.
     """
     spark = df.sparkSession
@@ -298,12 +299,13 @@ def predict(
     def pred_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from vitrine.operators.images import arrow_column
 
-        p = nn.split_params(spec, bc.value)
+        p = [w.astype(np.float64) for w in nn.split_params(spec, bc.value)]
         for b in batches:
             pdf = b.to_pandas()
             if len(pdf) == 0:
                 continue
             probs, hidden = nn.forward(spec, p, to_batch(pdf, spec))
+            probs = probs.round(12)  # the last digits depend on which rows are multiplied together
             cols = [pa.array(pdf[key].to_list(), arrow_schema.field(0).type),
                     pa.array(probs.argmax(axis=1).astype(np.int32)),
                     arrow_column(list(probs), pa.list_(pa.float64()))]

@@ -11,9 +11,11 @@ import hashlib
 import json
 import logging
 import os
+import uuid
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import network as nn
@@ -23,9 +25,12 @@ from vitrine.operators import images as im
 from vitrine.operators import replies as rp
 from vitrine.operators import requests as rq
 from vitrine.operators import training as tr
+from vitrine.operators.batch_model import apply_batch_model as batch_model_column
+from vitrine.operators.batch_model import network_predictor
+from vitrine.operators.ranking import lookup_join
 from vitrine.plans.dataset import create_split_dataset
 from vitrine.plans.text import fit_text_features, transform_text_features
-from vitrine.session import cut_lineage, new_output_path, work_dir
+from vitrine.session import cut_lineage, new_output_path, work_dir, written
 from vitrine.sources.tables import Tables
 from vitrine.sources.vocabulary import read_vocabulary_table, write_vocabulary_table
 
@@ -34,6 +39,9 @@ log = logging.getLogger(__name__)
 HIDDEN_UNITS = 128
 FUSION_HIDDEN = (512, 128)
 IMAGE_SIZE = 224
+#: Models are fitted on so many training rows and terms at most; every row is scored.
+FIT_ROWS = 200_000
+FIT_TERMS = 50_000
 
 
 def text_spec(vocabulary_size: int, classes: int) -> nn.NetSpec:
@@ -56,12 +64,34 @@ def fusion_spec(features: int, classes: int) -> nn.NetSpec:
 
 def registry_dir(spark: SparkSession, tables_dir: str) -> str:
     """The model registry folder of one dataset."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/models/{key}"
+    address = tables_dir.rstrip("/") if ":" in tables_dir else os.path.abspath(tables_dir)
+    return f"{work_dir(spark)}/models/{hashlib.sha1(address.encode()).hexdigest()[:16]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return tr._exists(spark, path)
+def _note(spark: SparkSession, tables_dir: str, name: str, run: str, text_run: str | None = None) -> None:
+    """Point ``name`` in the registry to a run folder; one small write, so a reader never meets half a model."""
+    spark.createDataFrame([(run, text_run)], "run string, text_run string").coalesce(1).write.mode("overwrite").parquet(
+        f"{registry_dir(spark, tables_dir)}/{name}")
+
+
+def _noted(spark: SparkSession, tables_dir: str, name: str) -> Row | None:
+    path = f"{registry_dir(spark, tables_dir)}/{name}"
+    return spark.read.parquet(path).first() if written(spark, path) else None
+
+
+def begin_run(spark: SparkSession, tables_dir: str, name: str, spec: nn.NetSpec) -> str:
+    """The run folder for a training job: that of a job that stopped before it was published, else a new one.
+
+    Its checkpoints only serve a network of the same shape.
+    """
+    started, published = _noted(spark, tables_dir, f"{name}-started"), _noted(spark, tables_dir, name)
+    if started and (published is None or published.run != started.run):
+        if written(spark, f"{started.run}/spec") and _load_spec(spark, f"{started.run}/spec") == spec:
+            return started.run
+    run = new_output_path(spark, f"{name}-run")
+    _save_spec(spark, spec, f"{run}/spec")
+    _note(spark, tables_dir, f"{name}-started", run)
+    return run
 
 
 def _save_spec(spark: SparkSession, spec: nn.NetSpec, path: str) -> None:
@@ -85,41 +115,53 @@ def _decode(pred: DataFrame, category_codes: DataFrame, key: str) -> DataFrame:
 # ----------------------------------------------------------------------------- text model
 
 
-def train_text_model(spark: SparkSession, tables_dir: str, publish: bool = True,
-                     run_dir: str | None = None, max_epochs_this_call: int | None = None) -> dict:
-    """Fit TF-IDF on the train split, train the text classifier, publish it."""
-    t = Tables(spark, tables_dir)
-    split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
-    features, vocab = fit_text_features(split_rows)
-    run = run_dir or new_output_path(spark, "text-run")
-    write_vocabulary_table(vocab, f"{run}/vocabulary")
-    vocab = read_vocabulary_table(spark, f"{run}/vocabulary")
-    size = vocab.count()
-    k = t.category_codes.count()
-    spec = text_spec(size, k)
-    labelled = features.join(split_rows.select("row_id", "label"), "row_id")
-    labelled = cut_lineage(labelled)
+def _fit_rows(split_rows: DataFrame) -> DataFrame:
+    """The split table with a bounded number of training rows."""
+    return tr.bounded_training_rows(split_rows.where("split = 'train'"), "row_id", FIT_ROWS).unionByName(
+        split_rows.where("split != 'train'"))
+
+
+def _train(spark: SparkSession, tables_dir: str, name: str, labelled: DataFrame, spec: nn.NetSpec,
+           vocabulary: DataFrame | None = None, text_run: str | None = None, publish: bool = True,
+           max_epochs_this_call: int | None = None) -> dict:
+    """Train on the labelled features (row_id, label, split, ...), store the model in its run folder and publish it."""
+    run = begin_run(spark, tables_dir, name, spec)
+    if vocabulary is not None:
+        write_vocabulary_table(vocabulary, f"{run}/vocabulary")
     test = labelled.where(F.col("split") == "test")
     table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
-    result = tr.fit(table, spec, run, "text", max_epochs_this_call=max_epochs_this_call)
+    result = tr.fit(table, spec, run, name, max_epochs_this_call=max_epochs_this_call)
     tr.save_params(spark, result.state, spec, f"{run}/model")
-    _save_spec(spark, spec, f"{run}/spec")
     if publish:
-        reg = registry_dir(spark, tables_dir)
-        tr.save_params(spark, result.state, spec, f"{reg}/text/model")
-        _save_spec(spark, spec, f"{reg}/text/spec")
-        write_vocabulary_table(vocab, f"{reg}/text/vocabulary")
-        spark.read.parquet(f"{run}/history").write.mode("overwrite").parquet(f"{reg}/text/history")
-    return {"run": run, "spec": spec, "state": result.state, "test": test, "vocab": vocab, "result": result}
+        _note(spark, tables_dir, name, run, text_run)
+    return {"run": run, "spec": spec, "state": result.state, "test": test, "result": result}
+
+
+def _published(spark: SparkSession, run: str) -> tuple[nn.NetSpec, np.ndarray]:
+    spec = _load_spec(spark, f"{run}/spec")
+    return spec, tr.load_params(spark, f"{run}/model", spec)
+
+
+def train_text_model(spark: SparkSession, tables_dir: str, **options) -> dict:
+    """Fit TF-IDF on the train split, train the text classifier, publish it."""
+    t = Tables(spark, tables_dir)
+    split_rows = _fit_rows(_labelled(create_split_dataset(spark, tables_dir), t.category_codes))
+    features, vocab = fit_text_features(split_rows, most_terms=FIT_TERMS)
+    vocab = cut_lineage(vocab)
+    labelled = cut_lineage(features.join(split_rows.select("row_id", "label"), "row_id"))
+    spec = text_spec(vocab.count(), t.category_codes.count())
+    return _train(spark, tables_dir, "text", labelled, spec, vocab, **options)
+
+
+def text_run(spark: SparkSession, tables_dir: str) -> str:
+    """Run folder of the dataset's published text model (trained now if there is none)."""
+    found = _noted(spark, tables_dir, "text")
+    return found.run if found else train_text_model(spark, tables_dir)["run"]
 
 
 def text_model(spark: SparkSession, tables_dir: str) -> tuple[nn.NetSpec, np.ndarray, DataFrame]:
-    """The published text model of a dataset (trained now if there is none)."""
-    reg = registry_dir(spark, tables_dir)
-    if not _exists(spark, f"{reg}/text/spec"):
-        train_text_model(spark, tables_dir)
-    spec = _load_spec(spark, f"{reg}/text/spec")
-    return spec, tr.load_params(spark, f"{reg}/text/model", spec), read_vocabulary_table(spark, f"{reg}/text/vocabulary")
+    run = text_run(spark, tables_dir)
+    return *_published(spark, run), read_vocabulary_table(spark, f"{run}/vocabulary")
 
 
 def train_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,55 +182,45 @@ def usable_images(rows: DataFrame, images: DataFrame, key: str = "row_id") -> Da
     return rows.select(key, expected.alias("path")).join(files, "path")
 
 
-def image_features(images_by_key: DataFrame, key: str, feature_table: DataFrame | None = None) -> DataFrame:
-    """``key, features`` from the default backbone.
+def image_features(wanted: DataFrame, key: str, feature_table: DataFrame) -> DataFrame:
+    """``key, features`` for rows of ``key, path``, looked up in a table of ``path, embedding``."""
+    return lookup_join(wanted.select(key, "path"), feature_table, "path").select(key, F.col("embedding").alias("features"))
 
-    With ``feature_table`` (``path, embedding``) the features are looked up by
-    path; otherwise each distinct file is embedded once here.
-    """
-    if feature_table is None:
-        distinct = images_by_key.select("path", "image").dropDuplicates(["path"])
-        feature_table = im.embed_images(distinct, size=IMAGE_SIZE)
-    return images_by_key.select(key, "path").join(feature_table, "path").select(
-        key, F.col("embedding").alias("features"))
 
+def embed_requested(wanted: DataFrame, images: DataFrame) -> DataFrame:
+    """``path, embedding`` of the distinct paths of ``wanted``: each image is embedded once, however often it is asked for."""
+    return im.embed_images(images.join(wanted.select("path").distinct(), "path", "left_semi"), size=IMAGE_SIZE)
 
-def image_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embeddings of every decodable image of a dataset, computed once and kept
-    in the dataset's registry folder (``path, embedding``)."""
-    path = f"{registry_dir(spark, tables_dir)}/image_features"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        im.embed_images(Tables(spark, tables_dir).product_images, size=IMAGE_SIZE).write.mode(
-            "overwrite").parquet(path)
-    return spark.read.schema("path string, embedding array<float>").parquet(path)
 
+def image_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of every decodable image of a dataset (``path, embedding``), kept in its registry folder.
 
-def train_image_model(spark: SparkSession, tables_dir: str, publish: bool = True,
-                      run_dir: str | None = None) -> dict:
+    Images that came since the last call are embedded now and added.
+    """
+    folder, schema = f"{registry_dir(spark, tables_dir)}/image_features", "path string, embedding array<float>, part string"
+    images = Tables(spark, tables_dir).product_images
+    if written(spark, f"{folder}/part=first"):
+        known = spark.read.schema(schema).parquet(folder).select("path")
+        fresh = cut_lineage(images.where("image.height > 0").select("path").join(known, "path", "left_anti"))
+        if not fresh.isEmpty():
+            embed_requested(fresh, images).write.parquet(f"{folder}/part={uuid.uuid4().hex}")
+    else:
+        im.embed_images(images, size=IMAGE_SIZE).write.mode("overwrite").parquet(f"{folder}/part=first")
+    return spark.read.schema(schema).parquet(folder).drop("part")
+
+
+def train_image_model(spark: SparkSession, tables_dir: str, **options) -> dict:
     t = Tables(spark, tables_dir)
-    split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
-    feats = image_features(usable_images(split_rows, t.product_images), "row_id",
-                           image_feature_table(spark, tables_dir))
+    split_rows = _fit_rows(_labelled(create_split_dataset(spark, tables_dir), t.category_codes))
+    feats = image_features(usable_images(split_rows, t.product_images), "row_id", image_feature_table(spark, tables_dir))
     labelled = cut_lineage(feats.join(split_rows.select("row_id", "label", "split"), "row_id"))
-    dim = len(labelled.first()["features"])
-    spec = image_spec(dim, t.category_codes.count())
-    run = run_dir or new_output_path(spark, "image-run")
-    test = labelled.where(F.col("split") == "test")
-    table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
-    result = tr.fit(table, spec, run, "image")
-    if publish:
-        reg = registry_dir(spark, tables_dir)
-        tr.save_params(spark, result.state, spec, f"{reg}/image/model")
-        _save_spec(spark, spec, f"{reg}/image/spec")
-    return {"run": run, "spec": spec, "state": result.state, "test": test}
+    spec = image_spec(len(labelled.first()["features"]), t.category_codes.count())
+    return _train(spark, tables_dir, "image", labelled, spec, **options)
 
 
 def image_model(spark: SparkSession, tables_dir: str) -> tuple[nn.NetSpec, np.ndarray]:
-    reg = registry_dir(spark, tables_dir)
-    if not _exists(spark, f"{reg}/image/spec"):
-        train_image_model(spark, tables_dir)
-    spec = _load_spec(spark, f"{reg}/image/spec")
-    return spec, tr.load_params(spark, f"{reg}/image/model", spec)
+    found = _noted(spark, tables_dir, "image")
+    return _published(spark, found.run if found else train_image_model(spark, tables_dir)["run"])
 
 
 def train_image_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,39 +247,34 @@ def fused(text_h: DataFrame, image_f: DataFrame, key: str) -> DataFrame:
     )
 
 
-def train_fusion_model(spark: SparkSession, tables_dir: str, publish: bool = True) -> dict:
+def train_fusion_model(spark: SparkSession, tables_dir: str, **options) -> dict:
     t = Tables(spark, tables_dir)
+    based_on = text_run(spark, tables_dir)
     tspec, tstate, vocab = text_model(spark, tables_dir)
-    split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
+    split_rows = _fit_rows(_labelled(create_split_dataset(spark, tables_dir), t.category_codes))
     usable = usable_images(split_rows, t.product_images)
     img_f = image_features(usable, "row_id", image_feature_table(spark, tables_dir))
     txt_h = text_hidden(split_rows.join(usable.select("row_id"), "row_id"), "row_id", tspec, tstate, vocab)
     labelled = cut_lineage(fused(txt_h, img_f, "row_id").join(split_rows.select("row_id", "label", "split"), "row_id"))
-    dim = len(labelled.first()["features"])
-    spec = fusion_spec(dim, t.category_codes.count())
-    run = new_output_path(spark, "fusion-run")
-    test = labelled.where(F.col("split") == "test")
-    table = tr.training_table(labelled.where(F.col("split") == "train"), test, "row_id", spec)
-    result = tr.fit(table, spec, run, "fusion")
-    if publish:
-        reg = registry_dir(spark, tables_dir)
-        tr.save_params(spark, result.state, spec, f"{reg}/fusion/model")
-        _save_spec(spark, spec, f"{reg}/fusion/spec")
-    return {"run": run, "spec": spec, "state": result.state, "test": test}
+    spec = fusion_spec(len(labelled.first()["features"]), t.category_codes.count())
+    return _train(spark, tables_dir, "fusion", labelled, spec, text_run=based_on, **options)
 
 
 def fusion_model(spark: SparkSession, tables_dir: str) -> tuple[nn.NetSpec, np.ndarray]:
-    reg = registry_dir(spark, tables_dir)
-    if not _exists(spark, f"{reg}/fusion/spec"):
-        train_fusion_model(spark, tables_dir)
-    spec = _load_spec(spark, f"{reg}/fusion/spec")
-    return spec, tr.load_params(spark, f"{reg}/fusion/model", spec)
+    """The published fusion model; trained now if there is none for the hidden layer of the current text model."""
+    found = _noted(spark, tables_dir, "fusion")
+    current = found and found.text_run == text_run(spark, tables_dir)
+    return _published(spark, found.run if current else train_fusion_model(spark, tables_dir)["run"])
 
 
 def train_fusion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the fusion classifier on text hidden units and image features; test-split predictions."""
+    """Train the fusion classifier on text hidden units and image features; test-split predictions.
+
+    The three models and the vocabulary are saved together as a bundle in the run folder.
+    """
     t = Tables(spark, tables_dir)
     out = train_fusion_model(spark, tables_dir)
+    save_bundle(spark, tables_dir, f"{out['run']}/bundle")
     pred = tr.predict(out["test"], out["spec"], out["state"], "row_id")
     return _decode(pred, t.category_codes, "row_id")
 
@@ -291,9 +318,9 @@ def fuse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per epoch of the published text model: training and validation loss and accuracy."""
-    text_model(spark, tables_dir)
-    return spark.read.schema(tr.HISTORY_SCHEMA).parquet(f"{registry_dir(spark, tables_dir)}/text/history")
+    """Train the text model on the current tables and report loss and accuracy on both splits after each epoch."""
+    run = train_text_model(spark, tables_dir)["run"]
+    return spark.read.schema(tr.HISTORY_SCHEMA).parquet(f"{run}/history")
 
 
 # ----------------------------------------------------------------------------- bundles
@@ -301,45 +328,44 @@ def validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_bundle(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the text, image and fusion models with vocabulary, idf and categories as one bundle."""
-    tspec, tstate, vocab = text_model(spark, tables_dir)
-    ispec, istate = image_model(spark, tables_dir)
-    fspec, fstate = fusion_model(spark, tables_dir)
-    for name, spec, state in (("text", tspec, tstate), ("image", ispec, istate), ("fusion", fspec, fstate)):
+    bundle = current_bundle(spark, tables_dir)
+    for name, (spec, state) in bundle.models.items():
         tr.save_params(spark, state, spec, f"{path}/{name}/model")
         _save_spec(spark, spec, f"{path}/{name}/spec")
-    write_vocabulary_table(vocab, f"{path}/vocabulary")
-    Tables(spark, tables_dir).category_codes.write.mode("overwrite").parquet(f"{path}/categories")
-    spark.createDataFrame([(IMAGE_SIZE, "colour")], "image_size int, backbone string").write.mode(
-        "overwrite").parquet(f"{path}/settings")
+    write_vocabulary_table(bundle.vocabulary, f"{path}/vocabulary")
+    bundle.categories.write.mode("overwrite").parquet(f"{path}/categories")
 
 
+@dataclass
 class Bundle:
-    """A loaded model bundle: specs, parameters, vocabulary and categories."""
+    """The three models, by name, with vocabulary and categories."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.models = {}
-        for name in ("text", "image", "fusion"):
-            spec = _load_spec(spark, f"{path}/{name}/spec")
-            self.models[name] = (spec, tr.load_params(spark, f"{path}/{name}/model", spec))
-        self.vocabulary = read_vocabulary_table(spark, f"{path}/vocabulary")
-        self.categories = spark.read.parquet(f"{path}/categories")
-        self.category_list = rp.category_list(self.categories)
+    models: dict[str, tuple[nn.NetSpec, np.ndarray]]
+    vocabulary: DataFrame
+    categories: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Bundle:
+        return cls({name: _published(spark, f"{path}/{name}") for name in ("text", "image", "fusion")},
+                   read_vocabulary_table(spark, f"{path}/vocabulary"), spark.read.parquet(f"{path}/categories"))
 
-def ensure_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
-    """The dataset's published bundle, saved from the registry when missing."""
-    path = f"{registry_dir(spark, tables_dir)}/bundle"
-    if not _exists(spark, f"{path}/settings"):
-        save_bundle(spark, tables_dir, path)
-    return Bundle(spark, path)
+    @property
+    def category_list(self) -> list[tuple[int, int, str]]:
+        return rp.category_list(self.categories)
+
+
+def current_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
+    """The dataset's models as published last."""
+    *text, vocabulary = text_model(spark, tables_dir)
+    models = {"text": tuple(text), "image": image_model(spark, tables_dir), "fusion": fusion_model(spark, tables_dir)}
+    return Bundle(models, vocabulary, Tables(spark, tables_dir).category_codes)
 
 
 def save_load_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save a bundle to a fresh path, load it back and report each component with a checksum."""
     path = new_output_path(spark, "bundle")
     save_bundle(spark, tables_dir, path)
-    b = Bundle(spark, path)
+    b = Bundle.load(spark, path)
     rows = [(name, spec.n_params(), int(np.abs(state[: spec.n_params()]).sum() * 1000))
             for name, (spec, state) in b.models.items()]
     rows.append(("vocabulary", b.vocabulary.count(), None))
@@ -377,10 +403,10 @@ def score_routes(requests_checked: DataFrame, images: DataFrame, bundle: Bundle)
     f_txt = tr.predict(text_feats.where(F.col("route") == "fusion"), tspec, tstate, "request_id",
                        hidden_layer=0).select("request_id", "hidden")
 
-    files = images.select("path", "image")
     with_image = inputs.where(F.col("route").isin("image", "fusion")).select(
         "request_id", F.col("image_path").alias("path"))
-    img_feats = cut_lineage(image_features(with_image.join(files, "path"), "request_id").join(routes, "request_id"))
+    img_feats = image_features(with_image, "request_id", embed_requested(with_image, images))
+    img_feats = cut_lineage(img_feats.join(routes, "request_id"))
     image_scores = tr.predict(img_feats.where(F.col("route") == "image"), ispec, istate, "request_id")
     f_img = img_feats.where(F.col("route") == "fusion").select("request_id", "features")
     fusion_scores = tr.predict(fused(f_txt, f_img, "request_id"), fspec, fstate, "request_id")
@@ -389,7 +415,7 @@ def score_routes(requests_checked: DataFrame, images: DataFrame, bundle: Bundle)
 
 def _route_scores(spark: SparkSession, tables_dir: str, route: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     checked = accepted_requests(spark, tables_dir).where(F.col("route") == route)
     return _decode(score_routes(checked, t.product_images, bundle), bundle.categories, "request_id")
 
@@ -447,7 +473,7 @@ def score_requests(requests: DataFrame, images: DataFrame, bundle: Bundle) -> Da
 def score_requests_batch(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Whole scoring job: results keyed by request written to a fresh folder and read back."""
     t = Tables(spark, tables_dir)
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
     results = score_requests(t.score_requests, t.product_images, bundle)
     path = output_path or new_output_path(spark, "scores")
     results.write.mode("overwrite").parquet(path)
@@ -455,19 +481,14 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, output_path: str
 
 
 def apply_batch_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score accepted image-only requests with the image classifier loaded once per
-    worker as a caller-supplied batch model (``predict_batch_udf``)."""
-    from vitrine.operators.batch_model import apply_batch_model as apply_model, network_predictor
-
-    t = Tables(spark, tables_dir)
-    bundle = ensure_bundle(spark, tables_dir)
-    spec, _ = bundle.models["image"]
-    checked = accepted_requests(spark, tables_dir).where(F.col("reject_reason").isNull() & (F.col("route") == "image"))
-    rows = checked.select("request_id", F.col("image_path").alias("path")).join(
-        t.product_images.select("path", "image"), "path")
-    feats = image_features(rows, "request_id")
-    model = network_predictor(spec, f"{bundle.path}/image/model")
-    return feats.select(
-        "request_id", apply_model(model, F.col("features"), spec.input_size).alias("probability")
-    ).select("request_id", (F.array_position("probability", F.array_max("probability")) - 1).cast("int")
-             .alias("category_index"), "probability")
+    """Score every accepted request that has an image with the image classifier, given to the workers
+    as a caller's own batch model would be (``predict_batch_udf``)."""
+    images = Tables(spark, tables_dir).product_images
+    spec, state = image_model(spark, tables_dir)
+    checked = accepted_requests(spark, tables_dir).where("reject_reason is null and route in ('image', 'fusion')")
+    wanted = cut_lineage(checked.select("request_id", F.col("image_path").alias("path")))
+    feats = image_features(wanted, "request_id", embed_requested(wanted, images))
+    model = network_predictor(spec, spark.sparkContext.broadcast(state[: spec.n_params()].copy()))
+    scored = feats.select("request_id", batch_model_column(model, F.col("features"), spec.input_size).alias("probability"))
+    best = F.array_position("probability", F.array_max("probability")) - 1
+    return scored.select("request_id", best.cast("int").alias("category_index"), "probability")

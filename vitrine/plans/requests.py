@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import requests as rq
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Tables, read_table_as_stored
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ ROUTE_REQUESTS_SQL = f"WITH {VALIDATE_CTE} SELECT request_id, route FROM v"
 
 def scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests in the scorer's four-string input contract."""
-    return rq.scoring_input(rq.distinct_requests(Tables(spark, tables_dir).score_requests))
+    return rq.scoring_input(rq.distinct_requests(read_table_as_stored(spark, tables_dir, "score_requests")))
 
 
 SCORING_INPUT_SQL = f"""WITH {DISTINCT_REQUESTS_CTE}

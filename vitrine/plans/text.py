@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.html import strip_html as strip_html_col
+from vitrine.functions.stem import french_stem
 from vitrine.functions.text import combined_text, normalised_key, remove_numbers as remove_numbers_col, tokenize
 from vitrine.operators import catalogue as cat
 from vitrine.operators import text as tx
 from vitrine.operators.ranking import lookup_join
 from vitrine.plans.dataset import create_split_dataset
-from vitrine.session import new_output_path
+from vitrine.session import cut_lineage, new_output_path
 from vitrine.sources.tables import Tables
 from vitrine.sources.vocabulary import (
     read_vocabulary_json,
@@ -58,30 +59,26 @@ FROM catalogue
 """
 
 
-def _raw_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    docs = _documents(spark, tables_dir)
-    counts = tx.token_counts(tx.document_tokens(docs, "row_id"), "row_id")
-    return counts, docs.count()
+def _token_counts(documents: DataFrame) -> DataFrame:
+    return tx.token_counts(tx.document_tokens(documents, "row_id"), "row_id")
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct token with its French Snowball stem and document frequency."""
-    counts, _ = _raw_counts(spark, tables_dir)
+    counts = _token_counts(_documents(spark, tables_dir))
     n_docs = counts.groupBy(F.col("term").alias("token")).agg(F.count(F.lit(1)).alias("n_docs"))
-    stems = tx.stem_table(counts)
-    return n_docs.join(stems, "token").select("token", "stem", "n_docs")
+    return n_docs.select("token", french_stem(F.col("token")).alias("stem"), "n_docs")
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stemmed term counts per listing (the bag-of-words view)."""
-    counts, _ = _raw_counts(spark, tables_dir)
-    return tx.stemmed_counts(counts, "row_id").select("row_id", "term", "n")
+    return tx.stemmed_counts(_token_counts(_documents(spark, tables_dir)), "row_id").select("row_id", "term", "n")
 
 
 def fit_vocabulary_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary of raw tokens over all distinct listings with df and smoothed idf."""
-    counts, n = _raw_counts(spark, tables_dir)
-    return tx.fit_vocabulary(counts, n)
+    docs = _documents(spark, tables_dir)
+    return tx.fit_vocabulary(_token_counts(docs), docs.count())
 
 
 DOC_TERMS_CTE = r"""
@@ -105,7 +102,7 @@ SELECT row_id, term_index, w / sqrt(sum(w * w) OVER (PARTITION BY row_id)) AS we
 
 def _tfidf(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     docs = _documents(spark, tables_dir)
-    counts = tx.token_counts(tx.document_tokens(docs, "row_id"), "row_id")
+    counts = cut_lineage(_token_counts(docs))
     vocab = tx.fit_vocabulary(counts, docs.count())
     return tx.tfidf(counts, vocab, "row_id"), vocab, docs
 
@@ -130,18 +127,18 @@ def cleaned_documents(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", remove_numbers_col(text).alias("text"))
 
 
-def fit_text_features(split_rows: DataFrame, train_value: str = "train") -> tuple[DataFrame, DataFrame]:
+def fit_text_features(split_rows: DataFrame, train_value: str = "train",
+                      most_terms: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit stemmed TF-IDF on the train rows and transform every row.
 
     Returns ``(features, vocabulary)`` with features ``row_id, split, indices,
     values`` (one row per input row) and vocabulary ``term, term_index, df, idf``.
     """
-    docs = cleaned_documents(split_rows)
-    counts = tx.stemmed_counts(tx.token_counts(tx.document_tokens(docs, "row_id"), "row_id"), "row_id")
+    counts = cut_lineage(tx.stemmed_counts(_token_counts(cleaned_documents(split_rows)), "row_id"))
     train_keys = split_rows.where(F.col("split") == train_value).select("row_id")
     n_train = train_keys.count()
     train_counts = counts.join(train_keys, "row_id", "left_semi")
-    vocab = tx.fit_vocabulary(train_counts, n_train)
+    vocab = tx.fit_vocabulary(train_counts, n_train, most_terms)
     weights = tx.tfidf(counts, vocab, "row_id")
     rows = tx.sparse_rows(weights, split_rows.select("row_id"), "row_id")
     return rows.join(split_rows.select("row_id", "split"), "row_id").select(
@@ -152,8 +149,7 @@ def fit_text_features(split_rows: DataFrame, train_value: str = "train") -> tupl
 def transform_text_features(rows: DataFrame, vocabulary: DataFrame, key: str = "row_id") -> DataFrame:
     """Featurise ``key, designation, description`` rows with a saved vocabulary."""
     docs = cleaned_documents(rows.withColumnRenamed(key, "row_id"))
-    counts = tx.stemmed_counts(tx.token_counts(tx.document_tokens(docs, "row_id"), "row_id"), "row_id")
-    weights = tx.tfidf(counts, vocabulary, "row_id")
+    weights = tx.tfidf(tx.stemmed_counts(_token_counts(docs), "row_id"), vocabulary, "row_id")
     return tx.sparse_rows(weights, docs.select("row_id"), "row_id").withColumnRenamed("row_id", key)
 
 

@@ -1,7 +1,7 @@
 """Declared schemas and readers for the catalogue's tables.
 
-Every table is read with its schema declared, never inferred, so a drifting
-file fails loudly instead of silently changing column types.
+Tables are read with their schemas declared, so a file with another column
+type fails instead of silently changing the type.
 """
 
 from __future__ import annotations
@@ -105,10 +105,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table of ``tables_dir`` with its declared schema."""
+    """Read one named Parquet table of ``tables_dir`` with its declared schema; a missing column reads as NULL."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_table_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns and types that its files have, for jobs that must refuse others."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 class Tables:
     """Lazy access to the named tables of one folder: ``Tables(spark, d).catalogue``."""
 
