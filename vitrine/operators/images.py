@@ -213,6 +213,30 @@ PREPARED_SCHEMA = T.StructType([
 ])
 
 
+FLAT_SCHEMA = T.StructType([
+    T.StructField("image_name", T.StringType()), T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()), T.StructField("n_channels", T.IntegerType()), T.StructField("data", T.BinaryType()),
+])
+
+
+def stretched_images(images: DataFrame, height: int, width: int, grey: bool) -> DataFrame:
+    """Named colour images (image_name first), trimmed and stretched to one size, in colour or grey."""
+
+    def fn(r: dict) -> tuple:
+        out = K.resize(K.trim(_pixels(r)), height, width)
+        out = K.grayscale(out) if grey else out
+        return (r["image_name"], height, width, 1 if grey else 3, out.tobytes())
+
+    return map_rows(images, fn, FLAT_SCHEMA)
+
+
+def as_image_structs(prepared: DataFrame, folder: str) -> DataFrame:
+    """Prepared rows as ``split, prdtypecode, path, image`` with the image structs that Spark's image source gives."""
+    path = F.concat(F.lit(folder), F.concat_ws("/", "split", "prdtypecode", "image_name"))
+    image = F.struct(path.alias("origin"), "height", "width", F.col("n_channels").alias("nChannels"), F.lit(16).alias("mode"), "data")
+    return prepared.select("split", "prdtypecode", path.alias("path"), image.alias("image"))
+
+
 def prepare_images(
     split_rows: DataFrame,
     images: DataFrame,

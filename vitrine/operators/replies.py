@@ -33,7 +33,7 @@ def parse_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     tagged = parsed.withColumn("reason", reason)
     usable = tagged.where(F.col("reason").isNull()).select(
-        "reply_id", "request_id", "model_version", F.col("_parsed.predictions").alias("predictions")
+        "reply_id", "request_id", "model_version", "replied_at", F.col("_parsed.predictions").alias("predictions")
     )
     rejected = tagged.where(F.col("reason").isNotNull()).select(
         "reply_id", "request_id", "model_version", "status", "reason", "body"
@@ -66,12 +66,13 @@ def first_predictions(usable: DataFrame) -> DataFrame:
     one combined row per task before the shuffle.
     """
     chosen = usable.groupBy("request_id").agg(
-        F.min_by(F.struct("reply_id", "model_version", "predictions"), F.col("reply_id")).alias("_r")
+        F.min_by(F.struct("reply_id", "model_version", "replied_at", "predictions"), F.col("reply_id")).alias("_r")
     )
     return chosen.select(
         "request_id",
         F.col("_r.reply_id").alias("reply_id"),
         F.col("_r.model_version").alias("model_version"),
+        F.col("_r.replied_at").alias("replied_at"),
         F.try_element_at(F.col("_r.predictions"), F.lit(1)).alias("prediction"),
     )
 
@@ -146,7 +147,7 @@ def predicted(first: DataFrame, categories: list[tuple[int, int, str]]) -> DataF
     ids = F.array(*[F.lit(cid) for _, cid, _ in categories])
     names = F.array(*[F.lit(name) for _, _, name in categories])
     return with_best.where(best.isNotNull()).select(
-        "request_id", "model_version",
+        "request_id", "model_version", "replied_at",
         idx.alias("category_index"),
         F.try_element_at(ids, idx + 1).alias("category_id"),
         F.try_element_at(names, idx + 1).alias("category_name"),
@@ -194,3 +195,35 @@ def reply_bodies(wide: DataFrame, key: str, product_col: str, categories: list[t
     prediction = F.map_from_entries(F.array(*entries))
     body = F.to_json(F.struct(F.array(prediction).alias("predictions")))
     return wide.select(key, body.alias("body"))
+
+
+def drift_by_version(predictions: DataFrame, category_codes: DataFrame) -> DataFrame:
+    """Per day and model version, the share of predictions in every category, zeros included."""
+    day = predictions.select(F.to_date("replied_at").alias("day"), "model_version", "category_id")
+    counts = day.groupBy("day", "model_version", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("day", "model_version").agg(
+        F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("category_id", "n"))).alias("found"))
+    ids = F.array(*[F.lit(category) for _, category, _ in category_list(category_codes)])
+    every = totals.select("day", "model_version", "all", "found", F.explode(ids).alias("category_id"))
+    n = F.coalesce(F.try_element_at("found", F.col("category_id")), F.lit(0))
+    return every.select("day", "model_version", "category_id", n.alias("predictions"), (n / F.col("all")).alias("share"))
+
+
+def service_health(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per day and model version: replies, failed, unreadable and repeated ones, and the waits of half and of 95%."""
+    _, rejected = parse_replies(replies)
+    unreadable = rejected.where("reason = 'unparseable'").select("reply_id", F.lit(1).alias("unreadable"))
+    first = replies.groupBy("request_id").agg(F.min("reply_id").alias("first_reply"))
+    received = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    seconds = lambda at: F.unix_micros(F.col(at).cast("timestamp"))
+    joined = (
+        replies.select("reply_id", "request_id", "replied_at", "model_version", "status")
+        .join(first.join(received, "request_id", "left"), "request_id").join(unreadable, "reply_id", "left")
+        .withColumn("wait", (seconds("replied_at") - seconds("received_at")) / 1_000_000))
+    quantile = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY wait)")
+    return joined.groupBy(F.to_date("replied_at").alias("day"), "model_version").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count(F.when(F.col("status") != 200, 1)).alias("failed"),
+        F.count("unreadable").alias("unreadable"),
+        F.count(F.when(F.col("reply_id") != F.col("first_reply"), 1)).alias("repeated"),
+        quantile(0.5).alias("median_seconds"), quantile(0.95).alias("p95_seconds"))

@@ -19,6 +19,7 @@ from vitrine.functions.text import combined_text as combined_text_col
 from vitrine.operators import catalogue as cat
 from vitrine.operators.sampling import split_quotas, stratified_split
 from vitrine.session import new_output_path
+from vitrine.sources.files import read_csv, write_csv
 from vitrine.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -310,3 +311,21 @@ SELECT prdtypecode AS category_id, count(*) AS listings,
        with_image / listings AS share
 FROM eligible GROUP BY 1
 """
+
+
+FEATURES_CSV = "row_id long, designation string, description string, productid long, imageid long"
+LABELS_CSV = "row_id long, prdtypecode int"
+
+
+def csv_dataset_round_trip(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the split dataset as the CSV files that model training reads, and return what they hold."""
+    split = create_split_dataset(spark, tables_dir)
+    base = output_path or new_output_path(spark, "csv-dataset")
+    parts = []
+    for name in ("train", "test"):
+        rows = split.where(F.col("split") == name)
+        write_csv(rows.select("row_id", "designation", "description", "productid", "imageid"), f"{base}/X_{name}")
+        write_csv(rows.select("row_id", "prdtypecode"), f"{base}/y_{name}")
+        back = read_csv(spark, f"{base}/X_{name}", FEATURES_CSV).join(read_csv(spark, f"{base}/y_{name}", LABELS_CSV), "row_id")
+        parts.append(back.withColumn("split", F.lit(name)))
+    return parts[0].unionByName(parts[1]).fillna("", ["designation", "description"])

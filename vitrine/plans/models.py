@@ -300,6 +300,57 @@ def evaluate_classifier(spark: SparkSession, tables_dir: str, output_path: str |
     return spark.read.parquet(f"{path}/report").select("label", "precision", "recall", "f1", "support")
 
 
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the three published models per category, on the test listings that all of them can judge."""
+    t = Tables(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
+    test = _labelled(create_split_dataset(spark, tables_dir), t.category_codes).where("split = 'test'")
+    rows = cut_lineage(test.join(usable_images(test, t.product_images).select("row_id", "path"), "row_id"))
+    right = rows.select("row_id", "prdtypecode", "label")
+    for name, scores in listing_scores(spark, tables_dir, rows, bundle).items():
+        right = right.join(scores.select("row_id", F.col("category_index").alias(name)), "row_id")
+    names = ("text", "image", "fusion")
+    counted = right.select(
+        F.explode(F.array(F.col("prdtypecode").cast("string"), F.lit("all"))).alias("label"),
+        *[(F.col(n) == right["label"]).cast("double").alias(n) for n in names])
+    report = counted.groupBy("label").agg(
+        F.count(F.lit(1)).alias("listings"), *[F.avg(n).alias(f"{n}_accuracy") for n in names])
+    best = F.greatest(*[F.col(f"{n}_accuracy") for n in names])
+    return report.withColumn("best_model", F.coalesce(*[F.when(F.col(f"{n}_accuracy") == best, n) for n in names]))
+
+
+def listing_scores(spark: SparkSession, tables_dir: str, rows: DataFrame, bundle: Bundle) -> dict[str, DataFrame]:
+    """Scores of listings (row_id, designation, description, path) by each of the three models that their columns allow."""
+    (tspec, tstate), (ispec, istate), (fspec, fstate) = (bundle.models[n] for n in ("text", "image", "fusion"))
+    texts = cut_lineage(transform_text_features(rows.select("row_id", "designation", "description"), bundle.vocabulary))
+    images = cut_lineage(image_features(rows.where("path is not null"), "row_id", image_feature_table(spark, tables_dir)))
+    hidden = tr.predict(texts, tspec, tstate, "row_id", hidden_layer=0).select("row_id", "hidden")
+    return {
+        "text": tr.predict(texts, tspec, tstate, "row_id"),
+        "image": tr.predict(images, ispec, istate, "row_id"),
+        "fusion": tr.predict(fused(hidden, images, "row_id"), fspec, fstate, "row_id"),
+    }
+
+
+def categorise_unlabelled_listings(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Give every listing without a usable label the most probable category, by the model that its text and image allow."""
+    t = Tables(spark, tables_dir)
+    bundle = current_bundle(spark, tables_dir)
+    eligible = cat.eligible_listings(t.catalogue, t.product_labels, t.category_codes).select("row_id")
+    open_rows = cat.distinct_listings(t.catalogue).join(eligible, "row_id", "left_anti")
+    rows = cut_lineage(open_rows.join(usable_images(open_rows, t.product_images).select("row_id", "path"), "row_id", "left"))
+    routed = rows.select("row_id", rq.route(F.col("designation"), F.col("description"), F.col("path")).alias("route"))
+    scored = [s.select("row_id", "category_index", F.array_max("probability").alias("_p"), F.lit(name).alias("route"))
+              for name, s in listing_scores(spark, tables_dir, rows, bundle).items()]
+    ids = cat.categories_dim(bundle.categories).select("category_index", "category_id")
+    best = scored[0].unionByName(scored[1]).unionByName(scored[2]).join(ids, "category_index")
+    found = routed.join(best, ["row_id", "route"], "left").select(
+        "row_id", "route", "category_id", (F.rint(F.col("_p") * 10000) / 100).alias("percent"))
+    path = output_path or new_output_path(spark, "categorised-listings")
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def hidden_layer_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text model's 128 hidden units for every distinct listing."""
     spec, state, vocab = text_model(spark, tables_dir)

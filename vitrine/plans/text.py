@@ -17,7 +17,7 @@ from vitrine.operators import text as tx
 from vitrine.operators.ranking import lookup_join
 from vitrine.plans.dataset import create_split_dataset
 from vitrine.session import cut_lineage, new_output_path
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Tables, table_path
 from vitrine.sources.vocabulary import (
     read_vocabulary_json,
     read_vocabulary_table,
@@ -161,6 +161,27 @@ def text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features
 
 
+def column_features(table: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(features, vocabulary)`` of a caller's own table: its text columns cleaned one by one and joined by a space.
+
+    Features are ``key, indices, values``, one row per table row; the vocabulary is fitted on all rows.
+    """
+    clean = [F.coalesce(remove_numbers_col(strip_html_col(F.col(c))), F.lit("")) for c in columns]
+    docs = table.select(F.col(key).alias("row_id"), F.concat_ws(" ", *clean).alias("text"))
+    counts = cut_lineage(tx.stemmed_counts(_token_counts(docs), "row_id"))
+    vocab = cut_lineage(tx.fit_vocabulary(counts, table.count()))
+    features = tx.sparse_rows(tx.tfidf(counts, vocab, "row_id"), docs, "row_id")
+    return features.withColumnRenamed("row_id", key), vocab
+
+
+def text_features_any_columns(spark: SparkSession, tables_dir: str, table: str = "pages", key: str = "page_id",
+                              columns: tuple[str, ...] = ("url", "html")) -> DataFrame:
+    """Text features of any table's columns; saves the vocabulary with its idf for later use."""
+    features, vocab = column_features(spark.read.parquet(table_path(tables_dir, table)), key, list(columns))
+    write_vocabulary_table(vocab, new_output_path(spark, f"{table}-vocabulary"))
+    return features
+
+
 def vocabulary_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the vocabulary as a table and as two JSON documents, then restore it."""
     vocab = fit_vocabulary_idf(spark, tables_dir)

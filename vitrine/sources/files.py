@@ -26,14 +26,26 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["product_labels"]).csv(path, header=True)
 
 
+#: Fields keep every character: quotes are doubled, nothing is trimmed, and no text stands for NULL.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "", "nullValue": "",
+}
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write with a header, quoting as pandas does (quotes doubled), replacing ``path``."""
-    writer = df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``write_csv`` wrote, with declared column types. Line breaks inside fields are kept."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, multiLine=True, mode="FAILFAST")
+
+
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
     """``path, image`` for every file under ``path``, decoded by Spark's image source.
 
