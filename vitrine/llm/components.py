@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     with the logarithm of a component's size. Edges with a null end or from
     a node to itself are ignored, repeated edges count once.
 
-    A node with very many neighbours is only aggregated, or is the smaller end
-    of a join whose larger end Spark splits when one key dominates.
+    A node may have any number of neighbours: it is aggregated before shuffling, and the aggregate is
+    stored before it is joined, since Spark splits a dominating key only between two plain shuffles.
     """
     links = cut_lineage(
         edges.where(F.col(a) != F.col(b))
@@ -36,7 +36,7 @@ def _signature(links: DataFrame) -> tuple:
 
 
 def _highest(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("of")).agg(F.min("up").alias("top"))
+    return cut_lineage(links.groupBy(F.col("node").alias("of")).agg(F.min("up").alias("top")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

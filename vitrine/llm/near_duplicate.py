@@ -186,7 +186,8 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.substring("sketch", b * ROWS + 1, F.lit(ROWS))))
     banded = named.select("first", band.alias("band", "part")).select("first", F.xxhash64("band", "part").alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("first").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = banded.join(heads.drop("n"), "bucket").where("first != head").select("first", "head").distinct()
+    heads = cut_lineage(heads.drop("n"))  # stored, so that Spark can split a bucket that dominates the join
+    met = banded.join(heads, "bucket").where("first != head").select("first", "head").distinct()
     sketches = named.select("first", "sketch")
     alike = arrow_udf(_alike, "double")
     ties = (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.session import cut_lineage
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -106,10 +107,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", htm
         .where("blocked and not allowed")
     )
     # Every address of a blocked group: its other members, and the one that names the group.
-    blocked = (
+    blocked = cut_lineage(
         decided.join(aliases, "component", "left")
-        .select(F.coalesce("address", "component").alias("_blocked")).distinct()
-    )
+        .select(F.coalesce("address", "component").alias("_blocked")).distinct())
     return judged.join(blocked, F.col("_address") == F.col("_blocked"), "left").withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("_blocked").isNotNull(), "block"), F.lit("allow"))
     ).drop("_address", "_blocked")
