@@ -112,3 +112,14 @@ def stratified_split(
 
 def class_split_counts(split_rows: DataFrame, label_col: str) -> DataFrame:
     return split_rows.groupBy(label_col, "split").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def hashed_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` rows, the first in the order of a hash of ``key``; all of a smaller table.
+
+    The order is cut off shortly after the rows wanted, so tasks pass on only about as many, however large the table.
+    """
+    span = 1 << 31
+    place = F.pmod(F.xxhash64(key), F.lit(span))
+    share = min(1.0, 1.5 * most_rows / max(1, rows.count()))
+    return rows.where(place < int(share * span)).orderBy(place, key).limit(most_rows)

@@ -52,7 +52,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, most_terms: int | None = None
     """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     if most_terms is not None:
-        df = df.orderBy(F.col("df").desc(), "term").limit(most_terms)
+        df = with_global_rank(df, [F.col("df").desc(), F.col("term")], "_by_df").where(F.col("_by_df") <= most_terms).drop("_by_df")
     df = df.withColumn("idf", F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + 1.0)
     ranked = with_global_rank(df, [F.col("term")], "_pos")
     return ranked.select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import network as nn
+from vitrine.operators.sampling import hashed_sample
 from vitrine.session import cut_lineage, ship_package, written
 
 log = logging.getLogger(__name__)
@@ -81,8 +82,7 @@ def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.N
 
 def bounded_training_rows(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
     """At most ``most_rows`` rows to fit a model on, the first in the order of a hash of their key."""
-    chosen = rows.select(key).orderBy(F.xxhash64(key), key).limit(most_rows)
-    return rows.join(chosen, key, "left_semi")
+    return rows.join(hashed_sample(rows.select(key), key, most_rows), key, "left_semi")
 
 
 def _chunks(state: np.ndarray) -> list[tuple[int, bytes]]:
