@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.stats import share
+from vitrine.operators.sampling import hashed_sample
 
 
 def quality_features(s: Column) -> Column:
@@ -91,7 +92,7 @@ def learn_quality(measured: DataFrame, labels: DataFrame, most_rows: int = 20_00
     features = measured.select("doc_id", quality_features(F.col("stats")).alias("features"))
     labelled = features.join(labels.where("quality is not null").select("doc_id", "quality").distinct(), "doc_id")
     prior = labelled.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    sample = lambda rows: np.array([r.features for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("features").collect()])
+    sample = lambda rows: np.array([r.features for r in hashed_sample(rows, "doc_id", most_rows).select("features").collect()])
     good = sample(labelled.where("quality = 1"))
     return fit_positive_unlabelled(good, sample(features), min(prior, 0.99)) if len(good) else None
 
