@@ -60,7 +60,7 @@ class LineRuns:
         return name
 
     def close(self) -> None:
-        """Remove the runs."""
+        """Remove the runs and everything else in their database."""
         self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
 
 
@@ -102,11 +102,10 @@ def drop_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str =
         .select("doc", "row", "pos", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"),
                 sum([(F.col("doc") > b).cast("int") for b in bounds], F.lit(0)).alias("batch"))
     )
-    stored = new_output_path(spark, "lines")
-    lines.write.partitionBy("batch").parquet(stored)
-    lines = spark.read.schema(lines.schema).parquet(stored)
-
     runs = LineRuns(spark)
+    stored = f"{runs.database}.lines"
+    lines.write.partitionBy("batch").format("parquet").saveAsTable(stored)
+    lines = spark.table(stored)
     dropped = []
     for batch in range(len(bounds) + 1):
         own = lines.where(F.col("batch") == batch)
