@@ -3,7 +3,8 @@
 The measures are how densely a text uses insulting words, how close those stand
 to an address of the reader, how often they are disguised, and how much it
 shouts. The words are a short general list and, since insults differ between
-languages and communities, those that labelled toxic texts use far more than others.
+languages and communities and come with many endings, the words and beginnings
+of words that labelled toxic texts use far more than others.
 Isotonic regression on rows that the trees have not seen turns their output into a probability.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.arrow import text_function
 from vitrine.llm.words import letters_and_digits, mix, split_words, text_buffers
+from vitrine.operators.sampling import hashed_sample
 from vitrine.session import cut_lineage
 
 #: Common insults in English, German, French and Spanish.
@@ -40,6 +42,8 @@ ADDRESS = """
 #: Digits and signs that stand in for letters.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _REACH = 5
+#: Besides whole words, their first bytes are learned.
+STEMS = (None, 4, 5, 6)
 
 FEATURES = ("insults", "insult_density", "learned", "learned_density", "near_address", "disguised", "capitals", "marks", "length")
 
@@ -73,7 +77,7 @@ def measure(learned: np.ndarray):
         words = split_words(texts, letters_and_digits())
         hashes, of = words.hashes(), words.text_of()
         per_text = lambda flags: np.bincount(of[flags], minlength=n).astype(float)
-        plain, found = _in(hashes, insults), _in(hashes, learned)
+        plain, found = _in(hashes, insults), np.logical_or.reduce([_in(words.hashes(size), learned) for size in STEMS])
         hits = np.flatnonzero(plain | found)
         addressed = np.flatnonzero(_in(hashes, address))
         # Distance of each hit to the nearest address within its text.
@@ -106,18 +110,19 @@ def measure(learned: np.ndarray):
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
     words = split_words(texts, letters_and_digits())
-    hashes, of = words.hashes(), words.text_of()
+    hashes = np.concatenate([words.hashes(size) for size in STEMS])
+    of = np.tile(words.text_of(), len(STEMS))
     _, where = np.unique(mix(hashes + of.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
-    where.sort()
+    where = where[np.argsort(of[where], kind="stable")]
     return pa.ListArray.from_arrays(
         pa.array(np.searchsorted(of[where], np.arange(len(texts) + 1)), pa.int32()), pa.array(hashes[where].view(np.int64)))
 
 
 def learn_insults(labelled: DataFrame, most_words: int = 5_000) -> np.ndarray:
-    """Hashes of words that toxic texts use far more often than the others, from rows of (text, toxic).
+    """Hashes of words and word beginnings that toxic texts use far more than the others, from rows of (text, toxic).
 
-    A word counts once per text. It is taken if four toxic texts or more hold it, and that is at least five standard
-    deviations more than if toxic texts held it as often as all texts do.
+    Each counts once per text. It is taken if four toxic texts or more hold it, they are seven in ten of all that do,
+    and that is at least five standard deviations more than if toxic texts held it as often as all texts do.
     """
     n, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == n:
@@ -127,7 +132,7 @@ def learn_insults(labelled: DataFrame, most_words: int = 5_000) -> np.ndarray:
     surprise = (F.col("hits") - rate * F.col("n")) / F.sqrt(rate * (1 - rate) * F.col("n"))
     words = (
         used.groupBy("word").agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("hits") >= 4) & (surprise >= 5)).orderBy(surprise.desc(), "word").limit(most_words).collect())
+        .where((F.col("hits") >= 4) & (F.col("hits") >= 0.7 * F.col("n")) & (surprise >= 5)).orderBy(surprise.desc(), "word").limit(most_words).collect())
     return np.sort(np.array([w.word for w in words], np.int64).view(np.uint64))
 
 
@@ -145,10 +150,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_
     Three quarters teach words and trees, the rest calibrates. If either part lacks
     toxic or other texts, every text scores the share of toxic ones.
     """
-    ids = F.xxhash64("doc_id")
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(ids, "doc_id").limit(most_rows)  # bounded, so it may be broadcast
-    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    chosen = F.broadcast(hashed_sample(chosen, "doc_id", most_rows))  # bounded, so it may be broadcast
+    sample = cut_lineage(documents.select("doc_id", "text").join(chosen, "doc_id"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     learned = learn_insults(sample.where(~calibrates))
     rows = cut_lineage(sample.select(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -109,14 +110,18 @@ class Words:
         """The text number of every word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, equal for equal words wherever they stand."""
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _power_tables(len(self.data))[0][:len(self.data)], out=sums[1:])
+        return sums
+
+    def hashes(self, length: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``length`` bytes, equal for equal words wherever they stand."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        power, inverse = _power_tables(len(self.data))
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
+        return mix((self._sums[ends] - self._sums[self.starts]) * _power_tables(len(self.data))[1][self.starts])
 
 
 def split_words(texts: pa.Array, table: np.ndarray) -> Words:
