@@ -14,7 +14,7 @@ from vitrine.llm.words import slices
 from vitrine.session import ship_package
 
 
-def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, shard_bytes: int = 4 << 20):
+def text_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, shard_bytes: int = 2 << 20):
     """A Spark function of one text column.
 
     ``make`` runs once per task and returns the function that turns an array of
