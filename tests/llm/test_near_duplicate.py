@@ -44,9 +44,22 @@ def test_equals_brute_force_also_across_blocks(spark, monkeypatch):
     assert len({g for *_, g in want}) < len(docs)
     assert {tuple(r) for r in N.near_duplicate_groups(df).collect()} == want
     monkeypatch.setattr(N, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(N, "BLOCK_SKETCHES", 2)
     assert {tuple(r) for r in N.near_duplicate_groups(df).collect()} == want
 
 
+def test_pairs_whose_buckets_begin_with_unlike_texts(spark, monkeypatch):
+    monkeypatch.setattr(N, "ROWS", 2)  # fills the buckets as a very large source would
+    rng = random.Random(4)
+    stock = [" ".join(f"p{p}w{w}" for w in range(12)) for p in range(200)]
+    texts = [[stock[p] for p in sorted(rng.sample(range(200), 136))] for _ in range(1500)]
+    pairs = {1500 + k: 1400 + k for k in range(100)}
+    texts += [[*texts[k][:-8], f"only text {k} ends with these words"] for k in pairs.values()]
+    docs = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(8)
+    assert {r.doc_id: r.component_id for r in N.near_duplicate_groups(df).collect()} == {k: pairs.get(k, k) for k in range(len(docs))}
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(0)
     for size in (8, 100, 2000):

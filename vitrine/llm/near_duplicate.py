@@ -3,8 +3,10 @@
 1. Every document gets a signature of its set of word shingles. Documents with
    the same set are one class from here on, however many there are.
 2. Classes that agree in a whole band of the signature meet in a bucket. Each
-   is tied to the bucket's first class if their signatures are roughly alike.
-   The connected components of these ties are families.
+   is compared with the bucket's first class and tied to it if their signatures
+   are roughly alike. Those that are not very close to the first are compared
+   with each other too, so two similar classes are tied whatever else their
+   buckets hold. The connected components of these ties are families.
 3. Within a family, links are confirmed on the full sets. A large family is cut
    into blocks of bounded size, and every two blocks meet once, so no task
    grows with a family and no pair is left out.
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
@@ -31,6 +33,12 @@ BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
 #: Shingles in a block of a family.
 BLOCK_SHINGLES = 1_000_000
+#: Sketches in a block of a bucket.
+BLOCK_SKETCHES = 1 << 14
+#: How far the share of equal sketch bytes may fall below the similarity of two sets; over six standard deviations at 0.85.
+SKETCH_ERROR = 0.15
+#: A class this close to another has all its similar classes tied to that one, by the triangle inequality.
+CLOSE = 1 - SKETCH_ERROR
 
 _LEVEL_BITS = np.uint64(48)
 
@@ -117,6 +125,43 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((left == right).mean(axis=1), pa.float64())
 
 
+def sketch_ties(sketches: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of sketches, each with later ones that are alike by ``least`` or more.
+
+    Any two alike by ``least + SKETCH_ERROR`` are tied, directly or through a third. What is
+    close to a sketch is done with it, so a group of near copies takes few comparisons.
+    """
+    left = np.arange(len(sketches))
+    while len(left) > 1:
+        head, left = left[0], left[1:]
+        alike = (sketches[left] == sketches[head]).mean(axis=1)
+        yield head, left[alike >= least]
+        left = left[alike < CLOSE]
+
+
+def _tie_buckets(least: float):
+    def tie(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        ids, buckets = table.column("first").to_numpy(), table.column("bucket").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), SLOTS)
+        ends = np.flatnonzero(np.diff(buckets)) + 1
+        first, head = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b in zip([0, *ends], [*ends, len(ids)]):
+            for x, tied in sketch_ties(sketches[a:b], least):
+                first.append(ids[a + tied])
+                head.append(np.full(len(tied), ids[a + x]))
+        return pa.table({"first": pa.array(np.concatenate(first), pa.int64()), "head": pa.array(np.concatenate(head), pa.int64())})
+
+    return tie
+
+
+def _meetings(node: str) -> Column:
+    """The pairs of blocks that a member of a group cut into ``blocks`` takes part in: its own with every other."""
+    own = F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
+    return F.transform(others, lambda b: F.struct(F.least(own, b).alias("low"), F.greatest(own, b).alias("high")))
+
+
 def _sets(texts: pa.Array) -> pa.Array:
     shingles, first = shingle_sets(texts)
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
@@ -187,26 +232,36 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
     banded = named.select("first", band.alias("band", "part")).select("first", F.xxhash64("band", "part").alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("first").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     heads = cut_lineage(heads.drop("n"))  # stored, so that Spark can split a bucket that dominates the join
-    met = banded.join(heads, "bucket").where("first != head").select("first", "head").distinct()
+    met = banded.join(heads, "bucket").where("first != head").groupBy("first", "head").agg(F.collect_set("bucket").alias("buckets"))
     sketches = named.select("first", "sketch")
     alike = arrow_udf(_alike, "double")
-    ties = (
+    compared = (
         met.join(sketches, "first")
         .join(sketches.select(F.col("first").alias("head"), F.col("sketch").alias("head_sketch")), "head")
-        .where(alike("sketch", "head_sketch") >= percent / 100 - 0.3))
-    families = connected_components(ties.select("first", "head"), "first", "head")
+        .withColumn("alike", alike("sketch", "head_sketch")))
+    compared = cut_lineage(compared.select(
+        "first", "head", "alike", *[F.when(F.col("alike") < CLOSE, F.col(c)).alias(c) for c in ("sketch", "buckets")]))
+    least = percent / 100 - 2 * SKETCH_ERROR
+    apart = compared.where("sketch is not null").select("first", "sketch", F.explode("buckets").alias("bucket"))
+    shared = cut_lineage(apart.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "bucket", "n", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks")))
+    # Small buckets are handled many at a time, large ones by pairs of blocks.
+    tasks = 1 + (shared.agg(F.sum("n")).first()[0] or 0) // BLOCK_SKETCHES
+    together = F.when(F.col("blocks") == 1, F.pmod("bucket", F.lit(tasks))).otherwise(F.col("bucket")).alias("together")
+    others = (
+        apart.join(shared, "bucket").select("first", "sketch", "bucket", together, F.inline(_meetings("first")))
+        .groupBy("together", "low", "high").applyInArrow(_tie_buckets(least), "first bigint, head bigint"))
+    ties = compared.where(F.col("alike") >= least).select("first", "head").union(others)
+    families = connected_components(ties, "first", "head")
 
     weighed = families.join(named.select(F.col("first").alias("node"), "n_shingles"), "node")
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
-    members = weighed.join(blocks, "component").select("node", "component", "blocks", own.alias("own"), others.alias("others"))
+    members = weighed.join(blocks, "component").select("node", "component", _meetings("node").alias("meetings"))
     sets = (
         documents.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
         .join(members, F.col("id") == F.col("node"))
         .withColumn("set", text_function(lambda: _sets, "array<bigint>")(F.col("text")))
-        .select("id", "component", "set", "own", F.explode("others").alias("other"))
-        .select("id", "set", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+        .select("id", "set", "component", F.inline("meetings")))
     links = sets.groupBy("component", "low", "high").applyInArrow(_link_blocks(percent), "a bigint, b bigint")
     groups = connected_components(links, "a", "b")
 
