@@ -101,3 +101,11 @@ def test_training_resumes_from_best_checkpoint(spark, tmp_path):
     assert len(hist) > 3 and second.best_val_accuracy >= first.best_val_accuracy
     epochs = [h["epoch"] for h in hist]
     assert epochs[3] == first.best_epoch + 1
+
+
+def test_validation_rows_keep_their_own_partitions(spark):
+    rows = spark.range(0, 900, numPartitions=9).selectExpr("id as row_id", "cast(id % 2 as int) as label", "array(float(id)) as features")
+    table = tr.training_table(rows.where("row_id < 100"), rows, "row_id", nn.NetSpec(1, (), 2))
+    assert (table.train.count(), table.train.rdd.getNumPartitions()) == (100, tr.PARTITIONS)
+    assert (table.validation.count(), table.validation.rdd.getNumPartitions()) == (900, 9)
+    table.unpersist()

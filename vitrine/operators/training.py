@@ -6,8 +6,9 @@ rows, and the partition states are averaged by a ``groupBy(chunk)`` over
 fixed-size state chunks (so no single task or the driver ever sums whole
 per-partition models). The averaged state is written to the run folder, which
 doubles as the checkpoint store: the best epoch is kept and a restarted run
-resumes from it. Partitions are fixed by a hash of the row key and sorted, and
-random draws are seeded by (seed, epoch, partition), so a run is repeatable.
+resumes from it. Validation is a job of its own over any number of rows, batch
+by batch. Partitions are fixed by a hash of the row key and sorted, and random
+draws are seeded by (seed, epoch, partition), so a run is repeatable.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ PARTITIONS = 4
 STATE_SCHEMA = T.StructType([
     T.StructField("chunk", T.IntegerType()), T.StructField("n", T.DoubleType()),
     T.StructField("loss", T.DoubleType()), T.StructField("correct", T.DoubleType()),
-    T.StructField("val_n", T.DoubleType()), T.StructField("val_loss", T.DoubleType()),
-    T.StructField("val_correct", T.DoubleType()), T.StructField("data", T.BinaryType()),
+    T.StructField("data", T.BinaryType()),
 ])
 METRIC_SCHEMA = T.StructType([
     T.StructField("n", T.DoubleType()), T.StructField("loss", T.DoubleType()), T.StructField("correct", T.DoubleType()),
@@ -63,21 +63,32 @@ def _feature_columns(spec: nn.NetSpec) -> list[str]:
     return ["indices", "values"] if spec.sparse_input else ["features"]
 
 
-def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.NetSpec) -> DataFrame:
-    """Train and validation rows in one table with a fixed partitioning: hashed by
-    key, sorted, checkpointed and cached. ``_val`` marks validation rows.
+@dataclass(frozen=True)
+class TrainingTable:
+    """Rows to train on, in a fixed partitioning, and rows to validate on, in any."""
 
-    Each epoch job trains on a partition's train rows and, before that, scores
-    the incoming state on its validation rows, so one job per epoch both
-    trains and validates. The number of partitions belongs to the method, as
-    their states are averaged, and is the same for any number of rows; bound
-    the rows with :func:`bounded_training_rows`.
+    train: DataFrame
+    validation: DataFrame
+
+    def unpersist(self) -> None:
+        self.train.unpersist()
+        self.validation.unpersist()
+
+
+def training_table(train: DataFrame, validation: DataFrame, key: str, spec: nn.NetSpec) -> TrainingTable:
+    """Train rows with a fixed partitioning (hashed by key, sorted, checkpointed) and validation rows, both cached.
+
+    A task holds its share of the train rows in memory. The number of
+    partitions belongs to the method, as their states are averaged, and is the
+    same for any number of rows; bound the rows with
+    :func:`bounded_training_rows`. Validation rows need no bound: they stay in
+    the partitions they come in.
     """
-    cols = [key, "label", *_feature_columns(spec)]
-    both = train.select(*cols, F.lit(False).alias("_val")).unionByName(
-        validation.select(*cols, F.lit(True).alias("_val")))
-    fixed = both.repartition(PARTITIONS, key).sortWithinPartitions(key)
-    return cut_lineage(fixed).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _feature_columns(spec)
+    fixed = train.select(key, "label", *features).repartition(PARTITIONS, key).sortWithinPartitions(key)
+    return TrainingTable(
+        cut_lineage(fixed).persist(StorageLevel.MEMORY_AND_DISK),
+        validation.select("label", *features).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def bounded_training_rows(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
@@ -98,12 +109,11 @@ def _from_chunks(rows, size: int) -> np.ndarray:
     return state
 
 
-def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int, train: bool = True) -> list[Row]:
-    """One job: validate ``state`` and (when ``train``) run one training pass.
+def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int) -> list[Row]:
+    """One job: a training pass from ``state`` over the train rows.
 
     Returns chunk rows of the new state (averaged over partitions, weighted by
-    their row counts) with the training metrics of this pass and the
-    validation metrics of the incoming state on chunk 0.
+    their row counts) with the metrics of this pass on chunk 0; none if there are no rows.
     """
     spark = table.sparkSession
     ship_package(spark)
@@ -120,28 +130,17 @@ def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int,
         frames = [b.to_pandas() for b in batches]
         if not frames or sum(len(f) for f in frames) == 0:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        val, trn = pdf[pdf["_val"]], pdf[~pdf["_val"]]
-        incoming = bc.value
-        v_loss = v_correct = 0.0
-        if len(val):
-            v_loss, v_correct = nn.evaluate(spec, nn.split_params(spec, incoming[: spec.n_params()]),
-                                            to_batch(val, spec), val["label"].to_numpy(np.int64))
-        local = np.array(incoming, copy=True)
-        loss = correct = 0.0
-        if train and len(trn):
-            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            loss, correct = nn.train_epoch(local_spec, local, to_batch(trn, spec), trn["label"].to_numpy(np.int64), rng)
-        rows = _chunks(local) if train else [(0, b"")]
+        trn = pd.concat(frames, ignore_index=True)
+        local = np.array(bc.value, copy=True)
+        rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+        loss, correct = nn.train_epoch(local_spec, local, to_batch(trn, spec), trn["label"].to_numpy(np.int64), rng)
+        rows = _chunks(local)
         first = [c == 0 for c, _ in rows]
         yield pa.RecordBatch.from_arrays(
             [pa.array([c for c, _ in rows], pa.int32()),
              pa.array([float(len(trn))] * len(rows), pa.float64()),
              pa.array([loss if f else 0.0 for f in first], pa.float64()),
              pa.array([correct if f else 0.0 for f in first], pa.float64()),
-             pa.array([float(len(val)) if f else 0.0 for f in first], pa.float64()),
-             pa.array([v_loss if f else 0.0 for f in first], pa.float64()),
-             pa.array([v_correct if f else 0.0 for f in first], pa.float64()),
              pa.array([d for _, d in rows], pa.binary())],
             schema=arrow_schema,
         )
@@ -154,7 +153,7 @@ def run_epoch(table: DataFrame, spec: nn.NetSpec, state: np.ndarray, epoch: int,
             stacked = np.stack([np.frombuffer(d, dtype=np.float32) for d in pdf["data"]])
             mean = (stacked * (weights / weights.sum())[:, None]).sum(axis=0).astype(np.float32)
         out = {"chunk": [int(pdf["chunk"].iloc[0])], "n": [weights.sum()]}
-        for c in ("loss", "correct", "val_n", "val_loss", "val_correct"):
+        for c in ("loss", "correct"):
             out[c] = [pdf[c].sum()]
         out["data"] = [mean.tobytes()]
         return pd.DataFrame(out)
@@ -201,7 +200,7 @@ class FitResult:
 
 
 def _write_state(spark: SparkSession, state: np.ndarray, path: str) -> None:
-    rows = [(c, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, d) for c, d in _chunks(state)]
+    rows = [(c, 0.0, 0.0, 0.0, d) for c, d in _chunks(state)]
     spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(path)
 
 
@@ -210,7 +209,7 @@ def _read_state(spark: SparkSession, path: str, size: int) -> np.ndarray:
 
 
 def fit(
-    table: DataFrame,
+    table: TrainingTable,
     spec: nn.NetSpec,
     run_dir: str,
     model_name: str,
@@ -227,7 +226,7 @@ def fit(
     when it beats every earlier one, starting with the untrained state.
     ``max_epochs_this_call`` interrupts on purpose (to test resuming).
     """
-    spark = table.sparkSession
+    spark = table.train.sparkSession
     size = spec.state_size()
     history_path, best_path = f"{run_dir}/history", f"{run_dir}/best"
     if written(spark, best_path):
@@ -244,10 +243,7 @@ def fit(
     epoch = start
     while True:
         train_now = epoch < start + epochs and not (max_epochs_this_call is not None and trained >= max_epochs_this_call)
-        rows = run_epoch(table, spec, state, epoch, train=train_now)
-        head = next(r for r in rows if r["chunk"] == 0)
-        val_acc = head["val_correct"] / head["val_n"] if head["val_n"] else 0.0
-        val_loss = head["val_loss"] / head["val_n"] if head["val_n"] else float("nan")
+        _, val_loss, val_acc = evaluate(table.validation, spec, state)
         stop = False
         if pending is None:
             if best_acc is None:
@@ -265,8 +261,9 @@ def fit(
             else:
                 waited += 1
             stop = waited >= patience
-        if not train_now or stop:
+        if not train_now or stop or not (rows := run_epoch(table.train, spec, state, epoch)):
             break
+        head = next(r for r in rows if r["chunk"] == 0)
         pending = (epoch, head["correct"] / head["n"] if head["n"] else 0.0, head["loss"] / head["n"] if head["n"] else 0.0)
         state = _from_chunks(rows, size)
         trained += 1
@@ -335,7 +332,7 @@ def save_params(spark: SparkSession, state: np.ndarray, spec: nn.NetSpec, path:
     The rows are built on the driver from the model itself, whose size is set
     by the network, not by the data.
     """
-    rows = [(c, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, d) for c, d in _chunks(state[: spec.n_params()].copy())]
+    rows = [(c, 0.0, 0.0, 0.0, d) for c, d in _chunks(state[: spec.n_params()].copy())]
     spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(path)
 
 
