@@ -40,8 +40,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that enter the mix, each with the number of copies to take."""
-    return mix_sources(docs).where("copies > 0")
+    """The mix: every document as many times as it is taken."""
+    taken = mix_sources(docs).where("copies > 0")
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies").cast("bigint")))).drop("copies")
 
 
 STAGES = [

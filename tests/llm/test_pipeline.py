@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 import odd_documents as odd
 import pytest
@@ -38,3 +40,9 @@ def test_odd_rows_pass_all_stages(spark, tables, make):
             assert out.columns == docs.columns, name
         docs = out
     assert docs.count() >= 0
+
+
+def test_mix_has_a_row_for_every_copy(spark, tables):
+    docs = spark.createDataFrame([(k, "word " * 50, "a" if k < 10 else "b") for k in range(60)], "doc_id long, text string, source string")
+    taken = Counter(r.doc_id for r in corpus_pipeline.source_mixing(spark, docs, str(tables)).collect())
+    assert all(taken[k] == 3 for k in range(10)) and sum(taken.values()) == pytest.approx(60, abs=1)
