@@ -42,3 +42,17 @@ def test_odd_rows_and_empty_table(spark):
     docs = [(r[0], r[1]) for r in odd.rows()]
     assert result(L.drop_repeated_lines(odd.frame(spark))) == brute_force(docs)
     assert L.drop_repeated_lines(odd.empty(spark)).count() == 0
+
+
+def test_a_batch_meets_merged_runs(spark, monkeypatch):
+    met = []
+
+    class Runs(L.LineRuns):
+        def add(self, firsts):
+            met.append([len(runs) for runs in self.levels])
+            return super().add(firsts)
+
+    monkeypatch.setattr(L, "LineRuns", Runs)
+    docs = [(k, f"a line of every document\nthe line number {k % 15}\nonly document {k} has this") for k in range(40)]
+    assert result(L.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))) == brute_force(docs)
+    assert met[-1] == [1, 1]

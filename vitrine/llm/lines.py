@@ -29,7 +29,7 @@ class LineRuns:
     under the session's work folder, so joining them shuffles only the batch.
     """
 
-    def __init__(self, spark: SparkSession, fan_out: int = 3):
+    def __init__(self, spark: SparkSession, fan_out: int = 2):
         self.spark, self.fan_out = spark, fan_out
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.database = f"line_runs_{uuid.uuid4().hex}"
