@@ -109,3 +109,11 @@ def test_validation_rows_keep_their_own_partitions(spark):
     assert (table.train.count(), table.train.rdd.getNumPartitions()) == (100, tr.PARTITIONS)
     assert (table.validation.count(), table.validation.rdd.getNumPartitions()) == (900, 9)
     table.unpersist()
+
+
+def test_vocabulary_counts_the_whole_train_split(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(M, "FIT_ROWS", 20)
+    monkeypatch.setattr(M, "_train", lambda spark, tables_dir, name, labelled, spec, vocabulary: (labelled, vocabulary))
+    labelled, vocabulary = M.train_text_model(spark, tables_dir)
+    assert labelled.where("split = 'train'").count() == 20
+    assert vocabulary.agg(F.max("df")).first()[0] > 20

@@ -145,10 +145,10 @@ def _published(spark: SparkSession, run: str) -> tuple[nn.NetSpec, np.ndarray]:
 def train_text_model(spark: SparkSession, tables_dir: str, **options) -> dict:
     """Fit TF-IDF on the train split, train the text classifier, publish it."""
     t = Tables(spark, tables_dir)
-    split_rows = _fit_rows(_labelled(create_split_dataset(spark, tables_dir), t.category_codes))
-    features, vocab = fit_text_features(split_rows, most_terms=FIT_TERMS)
+    split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
+    features, vocab = fit_text_features(split_rows, most_terms=FIT_TERMS)  # terms are counted on the whole train split
     vocab = cut_lineage(vocab)
-    labelled = cut_lineage(features.join(split_rows.select("row_id", "label"), "row_id"))
+    labelled = cut_lineage(features.join(_fit_rows(split_rows).select("row_id", "label"), "row_id"))
     spec = text_spec(vocab.count(), t.category_codes.count())
     return _train(spark, tables_dir, "text", labelled, spec, vocab, **options)
 
