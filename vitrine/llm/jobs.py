@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
-    decontamination, language, lines, mixing, near_duplicate, quality_model, quality_rules, secrets, stats, toxicity,
-    urls,
+    centroids, decontamination, embedding_duplicate, language, lines, mixing, near_duplicate, quality_model, quality_rules,
+    search, secrets, stats, toxicity, urls,
 )
 from vitrine.session import cut_lineage
 from vitrine.sources.tables import table_path
@@ -130,3 +132,26 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("toxicity")
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its cluster, how far it is from the centroid, and the same summed over its cluster and over all."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    inertia = {r.cluster: r.n for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    rows = [(number, inertia.get(number), sum(inertia.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+            for number, c in enumerate(found.centroids)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.members.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that its text finds best, with their scores."""
+    return search.rank_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).select("item_id", "rank", "doc_id", "score")
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: how many others point almost the same way, its group, and whether it is the one to keep."""
+    groups = embedding_duplicate.embedding_groups(_table(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
