@@ -60,6 +60,15 @@ def test_pairs_whose_buckets_begin_with_unlike_texts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in N.near_duplicate_groups(df).collect()} == {k: pairs.get(k, k) for k in range(len(docs))}
 
 
+def test_fewer_ties_than_members():
+    """Near copies that are not very close to one another would give one tie for every pair."""
+    rng = np.random.default_rng(5)
+    sketches = np.repeat(rng.integers(0, 256, (3, N.SLOTS), dtype=np.uint8), 200, axis=0)
+    sketches = np.where(rng.random(sketches.shape) < 0.15, rng.integers(0, 256, sketches.shape, dtype=np.uint8), sketches)
+    ties = [(head, t) for head, tied in N.sketch_ties(sketches, 0.55) for t in tied]
+    assert len(ties) == 597 and all(head // 200 == t // 200 for head, t in ties)
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(0)
     for size in (8, 100, 2000):

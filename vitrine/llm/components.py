@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrine.session import cut_lineage
@@ -19,20 +19,22 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     A node may have any number of neighbours: it is aggregated before shuffling, and the aggregate is
     stored before it is joined, since Spark splits a dominating key only between two plain shuffles.
     """
-    links = cut_lineage(
+    links, now = _stored(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("up")).distinct())
     before = None
-    while (now := _signature(links)) != before:
+    while now != before:
         before = now
-        links = cut_lineage(_small_star(_large_star(links)))
+        links, now = _stored(_small_star(_large_star(links)))
     return links.select("node", F.col("up").alias("component")).union(
         links.select("up", "up").distinct())
 
 
-def _signature(links: DataFrame) -> tuple:
-    mark = F.xxhash64("node", "up").cast("decimal(38,0)")
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(mark)).first())
+def _stored(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The links without their lineage, and a mark that tells whether two sets of links are equal, taken on the way."""
+    mark = Observation()
+    seen = links.observe(mark, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)")).alias("sum"))
+    return cut_lineage(seen), mark.get
 
 
 def _highest(links: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@
    the same set are one class from here on, however many there are.
 2. Classes that agree in a whole band of the signature meet in a bucket. Each
    is compared with the bucket's first class and tied to it if their signatures
-   are roughly alike. Those that are not very close to the first are compared
+   are roughly alike. If some are unlike the first, those that are not very close to it are compared
    with each other too, so two similar classes are tied whatever else their
-   buckets hold. The connected components of these ties are families.
+   buckets hold. Ties only join what isn't joined yet, so there are fewer than classes. The connected components of these ties are families.
 3. Within a family, links are confirmed on the full sets. A large family is cut
    into blocks of bounded size, and every two blocks meet once, so no task
    grows with a family and no pair is left out.
@@ -125,29 +125,40 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((left == right).mean(axis=1), pa.float64())
 
 
-def sketch_ties(sketches: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of sketches, each with later ones that are alike by ``least`` or more.
+def sketch_ties(sketches: np.ndarray, least: float, tree: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of sketches, each with later ones that are alike by ``least`` or more and in other trees so far.
 
-    Any two alike by ``least + SKETCH_ERROR`` are tied, directly or through a third. What is
-    close to a sketch is done with it, so a group of near copies takes few comparisons.
+    Every sketch starts as a tree of its own, or in that of ``tree``. A tie joins two trees, so there are fewer ties
+    than sketches. Any two alike by ``least + SKETCH_ERROR`` end in one tree, directly or through
+    others. What is close to a sketch is done with it, so a group of near copies takes few comparisons.
     """
     left = np.arange(len(sketches))
+    tree = left.copy() if tree is None else tree.copy()
     while len(left) > 1:
         head, left = left[0], left[1:]
-        alike = (sketches[left] == sketches[head]).mean(axis=1)
-        yield head, left[alike >= least]
-        left = left[alike < CLOSE]
+        others = np.flatnonzero(tree[left] != tree[head])
+        if not len(others):
+            return
+        alike = (sketches[left[others]] == sketches[head]).mean(axis=1)
+        tied = left[others[alike >= least]]
+        joined, first = np.unique(tree[tied], return_index=True)
+        if len(joined):
+            yield head, tied[first]
+            tree[np.isin(tree, joined)] = tree[head]
+        left = np.delete(left, others[alike >= CLOSE])
 
 
 def _tie_buckets(least: float):
     def tie(table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")
         ids, buckets = table.column("first").to_numpy(), table.column("bucket").to_numpy()
+        tied_to_first = table.column("tied").to_numpy()
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), SLOTS)
         ends = np.flatnonzero(np.diff(buckets)) + 1
         first, head = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for a, b in zip([0, *ends], [*ends, len(ids)]):
-            for x, tied in sketch_ties(sketches[a:b], least):
+            tree = np.where(tied_to_first[a:b], b - a, np.arange(b - a))
+            for x, tied in sketch_ties(sketches[a:b], least, tree):
                 first.append(ids[a + tied])
                 head.append(np.full(len(tied), ids[a + x]))
         return pa.table({"first": pa.array(np.concatenate(first), pa.int64()), "head": pa.array(np.concatenate(head), pa.int64())})
@@ -242,14 +253,17 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
     compared = cut_lineage(compared.select(
         "first", "head", "alike", *[F.when(F.col("alike") < CLOSE, F.col(c)).alias(c) for c in ("sketch", "buckets")]))
     least = percent / 100 - 2 * SKETCH_ERROR
-    apart = compared.where("sketch is not null").select("first", "sketch", F.explode("buckets").alias("bucket"))
-    shared = cut_lineage(apart.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "bucket", "n", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks")))
+    tied = (F.col("alike") >= least).alias("tied")
+    apart = compared.where("sketch is not null").select("first", "sketch", tied, F.explode("buckets").alias("bucket"))
+    # Where all members are tied to the first, nothing is left to find.
+    shared = cut_lineage(
+        apart.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.every("tied").alias("done")).where("n > 1 and not done")
+        .select("bucket", "n", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks")))
     # Small buckets are handled many at a time, large ones by pairs of blocks.
     tasks = 1 + (shared.agg(F.sum("n")).first()[0] or 0) // BLOCK_SKETCHES
     together = F.when(F.col("blocks") == 1, F.pmod("bucket", F.lit(tasks))).otherwise(F.col("bucket")).alias("together")
     others = (
-        apart.join(shared, "bucket").select("first", "sketch", "bucket", together, F.inline(_meetings("first")))
+        apart.join(shared, "bucket").select("first", "sketch", "tied", "bucket", together, F.inline(_meetings("first")))
         .groupBy("together", "low", "high").applyInArrow(_tie_buckets(least), "first bigint, head bigint"))
     ties = compared.where(F.col("alike") >= least).select("first", "head").union(others)
     families = connected_components(ties, "first", "head")
