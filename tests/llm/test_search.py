@@ -50,6 +50,7 @@ def test_equals_brute_force(spark, monkeypatch):
     want = in_order(brute_force(docs, items))
     assert search(spark, docs, items) == want
     monkeypatch.setattr(S, "CELLS", 500)
+    monkeypatch.setattr(S, "SENT_PAIRS", 10)
     assert search(spark, docs, items, block_bytes=300) == want
 
 

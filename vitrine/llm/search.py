@@ -27,6 +27,8 @@ SHARD_BYTES = 2 << 20
 MOST = 255
 #: Cells of the table of slots by documents that a lookup holds at a time.
 CELLS = 4_000_000
+#: Up to so many pairs of a document and a query are sent to all workers; more of them are shuffled with the texts.
+SENT_PAIRS = 1_000_000
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
@@ -227,6 +229,8 @@ def rank_documents(
 
         def exact(candidates: DataFrame) -> DataFrame:
             asked = cut_lineage(candidates).withColumnRenamed("doc_id", "asked_id")
+            pairs = asked.agg(F.sum(1 + F.size("queries"))).first()[0] or 0
+            asked = F.broadcast(asked) if pairs <= SENT_PAIRS else asked
             met = texts.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id"))).select("doc_id", "text", "queries")
             return _ranked(met.mapInArrow(_exact_scores(queries), "query int, doc_id bigint, score bigint"), top, "score")
 
