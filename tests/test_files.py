@@ -77,8 +77,8 @@ def test_reply_json_round_trip(spark, tables_dir):
     usable, _ = rp.parse_replies(t.model_replies)
     wide = rp.wide_percentages(usable, cats).where("position = 1").drop("position")
     bodies = rp.reply_bodies(wide, "reply_id", "product_id", cats).join(
-        wide.select("reply_id", "request_id", "model_version"), "reply_id"
-    ).select("reply_id", "request_id", "model_version", F.lit(200).alias("status"), "body")
+        usable.select("reply_id", "request_id", "model_version", "replied_at"), "reply_id"
+    ).select("reply_id", "request_id", "model_version", "replied_at", F.lit(200).alias("status"), "body")
     again, rejected = rp.parse_replies(bodies)
     assert rejected.count() == 0
     back = rp.wide_percentages(again, cats).drop("position")

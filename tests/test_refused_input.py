@@ -20,6 +20,10 @@ def post(**fields) -> str:
     (post(), (7, "1.0", 10, 40, None)),
     (post() + " junk", (None, None, None, None, "malformed")),
     (post() + "," + post(), (None, None, None, None, "malformed")),
+    (post() + "]} trailing", (None, None, None, None, "malformed")),
+    (post() + '],"x":[{}', (None, None, None, None, "malformed")),
+    (post() + '},"x":{"y":1', (None, None, None, None, "malformed")),
+    (post() + ',"end":1} trailing', (None, None, None, None, "malformed")),
     ("[" + post() + "]", (None, None, None, None, "malformed")),
     (None, (None, None, None, None, "malformed")),
     (post(product_id=5.9999999), (5, "1.0", 10, 40, None)),
@@ -36,12 +40,12 @@ def test_posts(spark, body, want):
 
 def test_replies(spark):
     good = '{"predictions": [{"10": "1.5"}]}'
-    bodies = [good, good + " x", '{"predictions": [null]}', '{"predictions": {"10": "1"}}', '{"predictions": []}', good[:-1]]
+    bodies = [good, good + " x", '{"predictions": [null]}', '{"predictions": {"10": "1"}}', '{"predictions": []}', good[:-1], good + "]} x"]
     rows = [(k, k, "1.0", None, 200, b) for k, b in enumerate(bodies)]
     usable, rejected = rp.parse_replies(spark.createDataFrame(
         rows, "reply_id long, request_id long, model_version string, replied_at timestamp_ntz, status int, body string"))
     assert {r.reply_id for r in usable.collect()} == {0, 4}
-    assert {(r.reply_id, r.reason) for r in rejected.collect()} == {(k, "unparseable") for k in (1, 2, 3, 5)}
+    assert {(r.reply_id, r.reason) for r in rejected.collect()} == {(k, "unparseable") for k in (1, 2, 3, 5, 6)}
 
 
 def test_text_without_markup_stays_as_it_is():

@@ -35,7 +35,9 @@ def normalised_key(text: Column) -> Column:
 def json_object(body: Column, schema: str) -> Column:
     """``body`` parsed as one JSON object of ``schema``; NULL for anything else, also for text after the object.
 
-    Spark's parser stops after the first value, so the body is parsed as the only element of a list.
+    Spark's parser stops after the first value, so the body is parsed inside a list and again inside an object. No text
+    after its own object can continue both: a bracket that closes one breaks the other, and a comma makes a second element.
     """
     found = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")), f"v array<struct<{schema.replace(' ', ':', 1)}>>")["v"]
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    whole = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')), "end int")["end"] == 1
+    return F.when((F.size(found) == 1) & whole, F.get(found, 0))

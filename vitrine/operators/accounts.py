@@ -7,12 +7,15 @@ snapshot written to a new path; the previous snapshot stays as it was.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.components import connected_components
 from vitrine.operators.ranking import with_global_rank
-from vitrine.session import ship_package
+from vitrine.session import cut_lineage, ship_package
 
 ACCOUNT_COLUMNS = ["id", "email", "is_active", "is_admin"]
 FLAG_DEFAULTS = {"is_active": True, "is_admin": False}
@@ -20,7 +23,8 @@ FIELDS = ["email", "is_active", "is_admin"]
 
 
 def op_of(op: Column) -> Column:
-    return F.lower(F.trim(op))
+    """The operation without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(op, r"(?U)^\s+|\s+$", ""))
 
 
 def normalise_email(email: Column) -> Column:
@@ -130,133 +134,166 @@ def delete_accounts(changes: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
     return outcomes, remaining
 
 
-_LOG_SCHEMA = (
-    "kind string, change_id long, outcome string, id long, email string, is_active boolean, is_admin boolean"
-)
-
-
-def _fold(changes: pd.DataFrame, accounts: pd.DataFrame, next_id: int) -> pd.DataFrame:
-    """Apply ``changes`` in change_id order to ``accounts``; return outcomes and final rows."""
-    import re
-
-    def norm(e):
-        if e is None or (isinstance(e, float) and pd.isna(e)):
-            return None
-        e = re.sub(r"^\s+|\s+$", "", e)
-        at = e.find("@")
-        return e[:at] + e[at:].lower() if at >= 0 else e
-
-    def valid(e):
-        if e is None:
-            return False
-        parts = e.split("@")
-        return (len(parts) == 2 and len(parts[0]) > 0 and "." in parts[1]
-                and re.search(r"\s", parts[1]) is None)
-
-    state = {int(r.id): [r.email, bool(r.is_active), bool(r.is_admin)] for r in accounts.itertuples()}
-    owner = {}
-    for i, (email, _, _) in state.items():
-        owner.setdefault(norm(email), i)
-    touched = set()
-    out = []
-    for c in changes.sort_values("change_id").itertuples():
-        op = (c.op or "").strip().lower()
-        fields = set(c.set_fields) if c.set_fields is not None else set()
-        acc_id = None if pd.isna(c.account_id) else int(c.account_id)
+_EVENTS = ["component", "change_id", "op", "id", "email", "sets_email", "null_value", "is_active", "is_admin"]
+_FOLDED = "change_id bigint, outcome string, id bigint, email string, is_active boolean, is_admin boolean"
+_FOLDED_ARROW = pa.schema([("change_id", pa.int64()), ("outcome", pa.string()), ("id", pa.int64()), ("email", pa.string()),
+                           ("is_active", pa.bool_()), ("is_admin", pa.bool_())])
+
+
+class _Accounts:
+    """The accounts of one group of changes as these are applied: rows by id, and who holds each address."""
+
+    def __init__(self) -> None:
+        self.rows: dict[int, tuple] = {}
+        self.holders: dict[str, set[int]] = {}
+        self.changed: set[int] = set()
+
+    def put(self, account: int, stored_email: str, email: str, is_active: bool, is_admin: bool) -> None:
+        self.remove(account)
+        self.rows[account] = (stored_email, email, is_active, is_admin)
+        self.holders.setdefault(email, set()).add(account)
+
+    def remove(self, account: int) -> None:
+        if account in self.rows:
+            self.holders[self.rows.pop(account)[1]].discard(account)
+
+    def held_by_another(self, email: str, account: int | None) -> bool:
+        return bool(self.holders.get(email, set()) - {account})
+
+    def apply(self, op: str, account: int, email: str | None, sets_email: bool, null_value: bool,
+              is_active: bool | None, is_admin: bool | None) -> str:
+        """The outcome of one change; an address that a change sets and that isn't valid comes as null."""
         if op == "create":
-            e = norm(c.email)
-            if not valid(e):
-                outcome, row_id = "invalid_email", None
-            elif e in owner:
-                outcome, row_id = "duplicate", None
-            else:
-                row_id = next_id
-                next_id += 1
-                active = c.is_active if ("is_active" in fields and not pd.isna(c.is_active)) else True
-                admin = c.is_admin if ("is_admin" in fields and not pd.isna(c.is_admin)) else False
-                state[row_id] = [e, bool(active), bool(admin)]
-                owner[e] = row_id
-                touched.add(row_id)
-                outcome = "inserted"
-            out.append(("change", c.change_id, outcome, row_id, None, None, None))
-        elif op == "update":
-            e = norm(c.email) if "email" in fields else None
-            if acc_id not in state:
-                outcome = "not_found"
-            elif any(f in fields and (getattr(c, f) is None or pd.isna(getattr(c, f))) for f in FIELDS):
-                outcome = "null_value"
-            elif "email" in fields and not valid(e):
-                outcome = "invalid_email"
-            elif "email" in fields and owner.get(e, acc_id) != acc_id:
-                outcome = "duplicate"
-            else:
-                row = state[acc_id]
-                if "email" in fields:
-                    if owner.get(norm(row[0])) == acc_id:
-                        del owner[norm(row[0])]
-                    row[0] = e
-                    owner[e] = acc_id
-                if "is_active" in fields:
-                    row[1] = bool(c.is_active)
-                if "is_admin" in fields:
-                    row[2] = bool(c.is_admin)
-                touched.add(acc_id)
-                outcome = "updated"
-            out.append(("change", c.change_id, outcome, acc_id, None, None, None))
-        elif op == "delete":
-            if acc_id in state:
-                row = state.pop(acc_id)
-                if owner.get(norm(row[0])) == acc_id:
-                    del owner[norm(row[0])]
-                touched.add(acc_id)
-                outcome = "deleted"
+            if self.held_by_another(email, None):
+                return "duplicate"
+            self.put(account, email, email, is_active, is_admin)
+            self.changed.add(account)
+            return "inserted"
+        if account not in self.rows:
+            return "not_found"
+        if op == "delete":
+            self.remove(account)
+            self.changed.add(account)
+            return "deleted"
+        if null_value:
+            return "null_value"
+        if sets_email and email is None:
+            return "invalid_email"
+        if sets_email and self.held_by_another(email, account):
+            return "duplicate"
+        stored, key, active, admin = self.rows[account]
+        self.put(account, *((email, email) if sets_email else (stored, key)),
+                 active if is_active is None else is_active, admin if is_admin is None else is_admin)
+        self.changed.add(account)
+        return "updated"
+
+    def results(self) -> list[tuple]:
+        """The accounts that changed; deleted ones without an address."""
+        found = []
+        for account in sorted(self.changed):
+            email, _, active, admin = self.rows.get(account, (None, None, None, None))
+            found.append((None, "account" if email is not None else "removed", account, email, active, admin))
+        return found
+
+
+def _apply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the changes of every group in order. Rows come sorted, a group's stored accounts first; only these are held."""
+    component, state = None, _Accounts()
+    for batch in batches:
+        out = []
+        for row in zip(*(batch.column(c).to_pylist() for c in [*_EVENTS, "stored_email"])):
+            group, change_id, op, account, email, sets_email, null_value, is_active, is_admin, stored_email = row
+            if group != component:
+                out += state.results()
+                component, state = group, _Accounts()
+            if op == "account":
+                state.put(account, stored_email, email, is_active, is_admin)
             else:
-                outcome = "not_found"
-            out.append(("change", c.change_id, outcome, acc_id, None, None, None))
-        else:
-            out.append(("change", c.change_id, "unknown_op", acc_id, None, None, None))
-    for i in touched:
-        if i in state:
-            e, a, d = state[i]
-            out.append(("account", None, None, i, e, a, d))
-        else:
-            out.append(("removed", None, None, i, None, None, None))
-    return pd.DataFrame(out, columns=["kind", "change_id", "outcome", "id", "email", "is_active", "is_admin"])
+                outcome = state.apply(op, account, email, sets_email, null_value, is_active, is_admin)
+                out.append((change_id, outcome, None if op == "create" and outcome != "inserted" else account, None, None, None))
+        yield _folded(out)
+    yield _folded(state.results())
+
+
+def _folded(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(_FOLDED_ARROW.names, row)) for row in rows], _FOLDED_ARROW)
+
+
+def _typed_changes(changes: DataFrame) -> DataFrame:
+    """Changes with what can be told from each alone; ``email`` is null unless it is valid and the change sets it."""
+    op, email = op_of(F.col("op")), normalise_email(F.col("email"))
+    sets_email = _listed("email")
+    given = {f: F.when(_listed(f), F.col(f)) for f in FLAG_DEFAULTS}
+    creates = op == "create"
+    return changes.select(
+        "change_id", op.alias("op"), F.col("account_id").alias("id"),
+        F.when(valid_email(email) & (creates | sets_email), email).alias("email"), sets_email.alias("sets_email"),
+        F.greatest(*[_listed(f) & F.col(f).isNull() for f in FIELDS]).alias("null_value"),
+        *[F.when(creates, F.coalesce(given[f], F.lit(d))).otherwise(given[f]).alias(f) for f, d in FLAG_DEFAULTS.items()])
 
 
 def apply_changes(changes: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, snapshot)`` after applying the change log in change_id order.
 
-    Each change sees the effect of the earlier ones, which makes the log a
-    sequential fold. Only the accounts the log can touch (referenced ids and
-    accounts holding an email the log mentions) enter the fold, which runs as
-    one cogrouped pandas task; all other accounts pass through untouched by a
-    distributed anti join.
+    Each change sees the effect of the earlier ones. Only changes that share accounts or addresses can affect
+    one another, so every such group is applied by itself, in order, while its accounts alone are held.
+    Groups also depend on which creates succeed, since these number the new accounts and later changes may name
+    them. So this is first assumed from the stored accounts, then taken from the outcomes, until both agree. As a
+    change depends on earlier ones only, every repetition settles at least one more create for good; logs in which
+    few addresses pass from one account to another take two or three.
     """
     ship_package(changes.sparkSession)
-    next_id = (accounts.agg(F.max("id")).first()[0] or 0) + 1
-    ids = changes.where(F.col("account_id").isNotNull()).select(F.col("account_id").alias("id"))
-    emails = changes.where(F.col("email").isNotNull()).select(normalise_email(F.col("email")).alias("_n"))
-    keyed = accounts.withColumn("_n", normalise_email(F.col("email")))
-    touched = keyed.join(ids.distinct(), "id", "left_semi").unionByName(
-        keyed.join(emails.distinct(), "_n", "left_semi")
-    ).drop("_n").distinct()
-
-    def run(key, ch: pd.DataFrame, acc: pd.DataFrame) -> pd.DataFrame:
-        return _fold(ch, acc, next_id)
-
-    log = (
-        changes.groupBy(F.lit(0).alias("_all"))
-        .cogroup(touched.groupBy(F.lit(0).alias("_all")))
-        .applyInPandas(run, _LOG_SCHEMA)
-    )
-    from vitrine.session import cut_lineage
-
-    log = cut_lineage(log)
-    outcomes = log.where(F.col("kind") == "change").select(
-        "change_id", "outcome", F.col("id").alias("account_id")
-    )
-    changed = log.where(F.col("kind").isin("account", "removed")).select("id")
-    final = log.where(F.col("kind") == "account").select(*ACCOUNT_COLUMNS)
-    snapshot = accounts.join(changed, "id", "left_anti").select(*ACCOUNT_COLUMNS).unionByName(final)
+    log = cut_lineage(_typed_changes(changes))
+    base = accounts.agg(F.max("id")).first()[0] or 0
+    keyed = accounts.select("id", F.col("email").alias("stored_email"), normalise_email(F.col("email")).alias("email"), *FLAG_DEFAULTS)
+    named = log.where("op in ('update', 'delete')").select("id").distinct()
+    mentioned = log.where("email is not null").select("email").distinct()
+    met = cut_lineage(keyed.join(named, "id", "left_semi").union(
+        keyed.join(mentioned, "email", "left_semi").select(keyed.columns)).distinct())
+
+    creates = log.where("op = 'create' and email is not null")
+    inserted = creates.join(met.select("email").distinct(), "email", "left_anti").groupBy("email").agg(
+        F.min("change_id").alias("change_id")).select("change_id")
+    mark = lambda ids: tuple(ids.agg(F.count(F.lit(1)), F.sum(F.xxhash64("change_id").cast("decimal(38,0)"))).first())
+    assumed, found = mark(inserted), None
+    while assumed != found:
+        assumed = found or assumed
+        numbered = with_global_rank(inserted, [F.col("change_id")], "_rank").select("change_id", (F.col("_rank") + base).alias("new_id"))
+        # A create that is not expected to succeed gets an id that no change can name.
+        new_id = F.coalesce("new_id", -F.col("change_id") - (1 << 40))
+        alive = log.where("op in ('update', 'delete') and id is not null").union(
+            creates.join(numbered, "change_id", "left").withColumn("id", new_id).select(log.columns))
+        events = alive.withColumn("stored_email", F.lit(None).cast("string")).unionByName(
+            met.withColumns({"op": F.lit("account"), "change_id": F.lit(None).cast("bigint"),
+                             "sets_email": F.lit(False), "null_value": F.lit(False)}))
+        # Even numbers stand for accounts, odd ones for addresses. Two addresses with one number only join their groups.
+        account = F.shiftleft("id", 1)
+        address = F.when(F.col("email").isNotNull(), F.xxhash64("email").bitwiseOR(F.lit(1)))
+        groups = connected_components(events.select(account.alias("a"), address.alias("b")), "a", "b")
+        grouped = events.withColumn("node", account).join(cut_lineage(groups), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        folded = cut_lineage(
+            grouped.select(*_EVENTS, "stored_email").repartition("component")
+            .sortWithinPartitions("component", F.asc_nulls_first("change_id"), "id").mapInArrow(_apply_in_order, _FOLDED))
+        inserted = folded.where("outcome = 'inserted'").select("change_id")
+        found = mark(inserted)
+
+    reached = folded.where("change_id is not null").select("change_id", F.col("outcome").alias("reached"), F.col("id").alias("reached_id"))
+    alone = F.when(F.col("op") == "create", "invalid_email").when(F.col("op").isin("update", "delete"), "not_found").otherwise("unknown_op")
+    outcomes = log.join(reached, "change_id", "left").select(
+        "change_id", "op", F.when(F.col("op") == "create", F.col("reached_id")).otherwise(F.col("id")).alias("account_id"),
+        F.coalesce("reached", alone).alias("outcome"))
+    changed = folded.where("change_id is null")
+    snapshot = accounts.join(changed.select("id"), "id", "left_anti").select(*ACCOUNT_COLUMNS).unionByName(
+        changed.where("outcome = 'account'").select(*ACCOUNT_COLUMNS))
     return outcomes, snapshot
+
+
+def accounts_by_email(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The account behind every address that the changes mention, the one with the smallest id if several share it."""
+    wanted = changes.where(F.col("email").isNotNull()).select(normalise_email(F.col("email")).alias("email")).distinct()
+    holder = accounts.groupBy(normalise_email(F.col("email")).alias("email")).agg(
+        F.min(F.struct("id", *FLAG_DEFAULTS)).alias("account"))
+    return wanted.join(holder, "email", "left").select(
+        "email", F.col("account").isNotNull().alias("found"), F.col("account.id").alias("account_id"),
+        "account.is_active", "account.is_admin")

@@ -2,9 +2,8 @@
 
 Quotas come from the per-class row counts (one small row per class). Rows of
 a class are ordered by a seeded hash of their key; the first ``train`` rows go
-to train and the next ``test`` rows to test. The ranks come from a
-range-partitioned sort, so a class holding a third of the data is spread over
-many tasks rather than one window partition.
+to train and the next ``test`` rows to test. The hashes at which these end are
+found by counting, so rows are neither sorted nor shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.ranking import with_global_rank
+from vitrine.operators.ranking import values_at_ranks
+from vitrine.session import cut_lineage
 
 
 class SingleRowClassError(ValueError):
@@ -80,33 +80,24 @@ def stratified_split(
 ) -> DataFrame:
     """``rows`` restricted to the selected ones, with a ``split`` column ('train'/'test').
 
-    The assignment is repeatable for a seed and independent of partitioning.
+    The assignment is repeatable for a seed and independent of partitioning. Keys are unique whole
+    numbers, for which the hash is unique too.
     """
-    counts = {r[label_col]: r["n"] for r in rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    key_hash = F.xxhash64(F.lit(seed), F.col(key_col).cast("bigint"))
+    hashed = cut_lineage(rows.select(label_col, key_hash.alias("_h")))
+    counts = {r[label_col]: r["n"] for r in hashed.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = split_quotas(counts, train_size, test_size)
-    spark = rows.sparkSession
-    starts, acc = [], 0
-    for label in sorted(counts):
-        starts.append((label, acc, quotas[label][0], quotas[label][1]))
-        acc += counts[label]
+    ends = {label: [train, train + test] for label, (train, test) in quotas.items()}
+    found = values_at_ranks(hashed, label_col, "_h", {label: [e for e in places if e] for label, places in ends.items()})
+    cuts = [(label, *(found.get((label, end)) for end in places)) for label, places in ends.items()]
     # one row per class
-    quota_df = F.broadcast(
-        spark.createDataFrame(starts, f"{label_col} {rows.schema[label_col].dataType.simpleString()}, "
-                                      "_start long, _train long, _test long")
-    )
-    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key_col)))
-    ranked = with_global_rank(hashed, [F.col(label_col), F.col("_h"), F.col(key_col)], "_grank")
-    local = F.col("_grank") - F.col("_start")
+    cuts = F.broadcast(rows.sparkSession.createDataFrame(
+        cuts, f"{label_col} {rows.schema[label_col].dataType.simpleString()}, _train long, _test long"))
     return (
-        ranked.join(quota_df, label_col)
-        .withColumn(
-            "split",
-            F.when(local <= F.col("_train"), F.lit("train")).when(
-                local <= F.col("_train") + F.col("_test"), F.lit("test")
-            ),
-        )
+        rows.join(cuts, label_col)
+        .withColumn("split", F.when(key_hash <= F.col("_train"), "train").when(key_hash <= F.col("_test"), "test"))
         .where(F.col("split").isNotNull())
-        .drop("_h", "_grank", "_start", "_train", "_test")
+        .drop("_train", "_test")
     )
 
 

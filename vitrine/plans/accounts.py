@@ -5,17 +5,14 @@ Edits never modify a stored snapshot: each job writes a new one.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import accounts as ac
+from vitrine.operators.ranking import page
 from vitrine.session import new_output_path
 from vitrine.sources.tables import SCHEMAS, Tables
 
-log = logging.getLogger(__name__)
-
 
 def create_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each requested account creation against the stored accounts."""
@@ -37,23 +34,35 @@ def delete_accounts(spark: SparkSession, tables_dir: str, snapshot_path: str | N
     return outcomes
 
 
-def apply_account_changes(
-    spark: SparkSession, tables_dir: str, snapshot_path: str | None = None, outcomes_path: str | None = None
-) -> DataFrame:
-    """Apply the whole change log in order and return the new accounts snapshot.
-
-    The outcome of every change is written beside the snapshot and summarised
-    in the log; the stored snapshot is left as it was.
-    """
+def _write_changed_accounts(spark: SparkSession, tables_dir: str) -> str:
+    """Apply the whole change log in order; the new snapshot and, beside it, the outcome of every change. Returns their folder."""
     t = Tables(spark, tables_dir)
     outcomes, snapshot = ac.apply_changes(t.account_changes, t.accounts)
-    path = snapshot_path or new_output_path(spark, "accounts-snapshot")
-    out_path = outcomes_path or path + "-outcomes"
-    outcomes.write.mode("overwrite").parquet(out_path)
-    for row in spark.read.parquet(out_path).groupBy("outcome").count().collect():
-        log.info("apply_account_changes: %s %d", row["outcome"], row["count"])
-    snapshot.write.mode("overwrite").parquet(path)
-    return spark.read.schema(SCHEMAS["accounts"]).parquet(path)
+    path = new_output_path(spark, "accounts")
+    outcomes.write.parquet(path + "/outcomes")
+    snapshot.write.parquet(path + "/snapshot")
+    return path
+
+
+def apply_account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts after the whole change log, written as a new snapshot; the stored one is left as it was."""
+    return spark.read.schema(SCHEMAS["accounts"]).parquet(_write_changed_accounts(spark, tables_dir) + "/snapshot")
+
+
+def account_change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every change in the log, as written beside the new snapshot."""
+    return spark.read.parquet(_write_changed_accounts(spark, tables_dir) + "/outcomes")
+
+
+def accounts_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account behind every e-mail address in the change log; addresses without an account are reported."""
+    t = Tables(spark, tables_dir)
+    return ac.accounts_by_email(t.account_changes, t.accounts)
+
+
+def page_accounts(spark: SparkSession, tables_dir: str, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of the stored accounts in id order."""
+    return page(Tables(spark, tables_dir).accounts, skip, limit).select("position", *ac.ACCOUNT_COLUMNS)
 
 
 CREATE_ACCOUNTS_SQL = r"""
