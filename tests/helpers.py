@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "catalogue", "product_labels", "category_codes", "product_images", "score_requests",
-    "model_replies", "feedback", "feedback_posts", "accounts", "account_changes", "epoch_log",
+    "model_replies", "feedback", "feedback_posts", "accounts", "account_changes", "epoch_log", "catalogue_next",
 ]
 
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.ranking import lookup_join
+
 DEFAULT_IMAGE_DIR = "file:/data/catalogue/images/"
 DEFAULT_PREPARED_DIR = "file:/data/datasets/prepared/"
 
@@ -250,3 +252,43 @@ def image_coverage_by_category(
         F.count(F.lit(1)).alias("listings"),
         F.count("_usable").alias("with_image"),
     ).withColumn("share", F.col("with_image") / F.col("listings"))
+
+
+LISTING_COLUMNS = ["designation", "description", "productid", "imageid"]
+
+
+def changed_listings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings that one delivery of the feed adds, changes or withdraws against an earlier one.
+
+    Values are compared exactly, NULL being equal to NULL only. Texts are compared by 128 bits of hashes, so that no text is shuffled.
+    """
+    def marks(rows: DataFrame, name: str) -> DataFrame:
+        mark = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.xxhash64(c), F.xxhash64(F.lit(1), c)))
+        columns = F.array(*[mark(c) for c in LISTING_COLUMNS]).alias(name)
+        return rows.select("row_id", columns).groupBy("row_id").agg(F.first(name).alias(name))
+
+    both = marks(before, "old").join(marks(after, "new"), "row_id", "full")
+    differing = F.filter(F.array(*[F.when(~F.col("old")[k].eqNullSafe(F.col("new")[k]), F.lit(c)) for k, c in enumerate(LISTING_COLUMNS)]),
+                         lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
+    none = F.array().cast("array<string>")
+    return both.select("row_id", change.alias("change"), F.when(change == "changed", differing).otherwise(none).alias("changed_columns")).where(
+        (F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+def relabelled(catalogue: DataFrame, labels: DataFrame, category_codes: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Each listing's label, replaced by the category that more than half of its product's feedback names.
+
+    Votes are counted per product before they meet the listings, so a product with most of the feedback is no burden.
+    """
+    categories = categories_dim(category_codes).select(F.col("category_id").alias("real_category_id"))
+    counted = feedback.join(categories, "real_category_id").groupBy("product_id", "real_category_id").agg(F.count(F.lit(1)).alias("n"))
+    votes = counted.groupBy("product_id").agg(F.sum("n").alias("votes"), F.max(F.struct("n", "real_category_id")).alias("most"))
+    chosen = F.when(2 * F.col("most.n") > F.col("votes"), F.col("most.real_category_id"))
+    old = resolved_labels(labels, category_codes).select("row_id", F.col("prdtypecode").alias("old_category_id"))
+    listings = distinct_listings(catalogue.select("row_id", F.col("productid").alias("product_id")))
+    voted = lookup_join(listings, votes.select("product_id", "votes", chosen.alias("chosen")), "product_id", "left")
+    return voted.join(old, "row_id", "left").select(
+        "row_id", "old_category_id", F.coalesce("chosen", "old_category_id").alias("category_id"),
+        F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"),
+    ).withColumn("changed", ~F.col("category_id").eqNullSafe(F.col("old_category_id")))

@@ -9,12 +9,17 @@ numbers them within each partition and adds each partition's offset, the way
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from vitrine.session import cut_lineage
 
+#: A lookup of up to so many bytes is sent to all tasks.
+SENT_BYTES = 16 << 20
 #: Bits of a value that one pass of ``values_at_ranks`` settles, and from how few rows on their values are fetched.
 SLICE_BITS, FETCHED_ROWS = 10, 50_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -51,10 +56,15 @@ def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a large fact table to a lookup table keyed by ``on``; a key may hold any share of the facts.
 
-    The lookup is stored first. Spark then knows its bytes and broadcasts it if they are few, and otherwise
-    shuffles both sides plainly, which lets it split the tasks of dominating keys.
+    The lookup is stored and measured first. A small one is sent to all tasks, so the facts stay where they are. Otherwise
+    both sides are shuffled plainly, which lets Spark split the tasks of dominating keys.
     """
-    return big.join(cut_lineage(small), on, how)
+    small = cut_lineage(small)
+    width = [F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, StringType) else F.lit(8)
+             for f in small.schema.fields if isinstance(f.dataType, AtomicType)]
+    if len(width) == len(small.columns) and (small.agg(F.sum(reduce(add, width))).first()[0] or 0) <= SENT_BYTES:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
 
 
 def values_at_ranks(rows: DataFrame, group: str, value: str, ranks: dict[object, list[int]]) -> dict[tuple, int]:

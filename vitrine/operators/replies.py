@@ -227,3 +227,18 @@ def service_health(replies: DataFrame, requests: DataFrame) -> DataFrame:
         F.count("unreadable").alias("unreadable"),
         F.count(F.when(F.col("reply_id") != F.col("first_reply"), 1)).alias("repeated"),
         quantile(0.5).alias("median_seconds"), quantile(0.95).alias("p95_seconds"))
+
+
+def stale_predictions(usable: DataFrame) -> DataFrame:
+    """Requests whose latest usable reply came from an older model version than the newest one that answered that day.
+
+    Only versions of whole numbers joined by dots count; they compare number by number.
+    """
+    # Without leading zeros, a number is larger if it has more digits.
+    number = F.transform(F.split("model_version", r"\."), lambda n: F.struct(F.length(n).alias("digits"), n.alias("number")))
+    numbered = usable.where(F.col("model_version").rlike(r"\A(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*))*\z")).select(
+        "request_id", "reply_id", "replied_at", F.to_date("replied_at").alias("day"), F.struct(number.alias("order"), "model_version").alias("version"))
+    latest = numbered.groupBy("request_id").agg(F.max(F.struct("replied_at", "reply_id", "day", "version")).alias("r")).select("request_id", "r.*")
+    newest = numbered.groupBy("day").agg(F.max("version").alias("newest"))
+    return lookup_join(latest, newest, "day").where(F.col("version.order") < F.col("newest.order")).select(
+        "request_id", "reply_id", "day", F.col("version.model_version").alias("model_version"), F.col("newest.model_version").alias("newest_version"))

@@ -98,6 +98,19 @@ def scoring_input(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_documents(inputs: DataFrame) -> DataFrame:
+    """Each request in the scorer's input contract as the JSON document that the model server takes."""
+    record = F.struct(*INPUT_COLUMNS)
+    return inputs.select("request_id", F.to_json(F.struct(F.array(record).alias("dataframe_records"))).alias("document"))
+
+
+def read_documents(documents: DataFrame) -> DataFrame:
+    """The scorer's input from such documents, one row for each of their records."""
+    fields = ", ".join(f"{c}: string" for c in INPUT_COLUMNS)
+    parsed = F.from_json("document", f"dataframe_records array<struct<{fields}>>")["dataframe_records"]
+    return documents.select("request_id", F.inline(parsed))
+
+
 def placeholder_rows(requests: DataFrame, duplicate_blank_rows: bool = False) -> DataFrame:
     """Blank score rows for requests no model can score.
 

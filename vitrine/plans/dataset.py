@@ -329,3 +329,48 @@ def csv_dataset_round_trip(spark: SparkSession, tables_dir: str, output_path: st
         back = read_csv(spark, f"{base}/X_{name}", FEATURES_CSV).join(read_csv(spark, f"{base}/y_{name}", LABELS_CSV), "row_id")
         parts.append(back.withColumn("split", F.lit(name)))
     return parts[0].unionByName(parts[1]).fillna("", ["designation", "description"])
+
+
+def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that the next feed delivery adds, changes or withdraws, so that only these are prepared and scored again."""
+    t = Tables(spark, tables_dir)
+    return cat.changed_listings(t.catalogue, t.catalogue_next)
+
+
+CATALOGUE_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM catalogue), n AS (SELECT DISTINCT * FROM catalogue_next),
+j AS (
+  SELECT coalesce(o.row_id, n.row_id) AS row_id,
+         CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.row_id IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+         list_filter([CASE WHEN o.designation IS DISTINCT FROM n.designation THEN 'designation' END,
+                      CASE WHEN o.description IS DISTINCT FROM n.description THEN 'description' END,
+                      CASE WHEN o.productid IS DISTINCT FROM n.productid THEN 'productid' END,
+                      CASE WHEN o.imageid IS DISTINCT FROM n.imageid THEN 'imageid' END], lambda c: c IS NOT NULL) AS cols
+  FROM o FULL JOIN n ON o.row_id = n.row_id)
+SELECT row_id, change, CASE WHEN change = 'changed' THEN cols ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM j WHERE len(cols) > 0 OR change <> 'changed'
+"""
+
+
+def relabel_from_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels corrected by the sellers' majority, written as a new label table for the next training; the old one stays."""
+    t = Tables(spark, tables_dir)
+    path = new_output_path(spark, "relabelled")
+    cat.relabelled(t.catalogue, t.product_labels, t.category_codes, t.feedback).write.parquet(path + "/report")
+    report = spark.read.parquet(path + "/report")
+    report.where("category_id is not null").select("row_id", F.col("category_id").alias("prdtypecode")).write.parquet(path + "/product_labels")
+    return report
+
+
+RELABEL_FROM_FEEDBACK_SQL = """
+WITH old AS (
+  SELECT row_id, min(prdtypecode) AS old_category_id FROM product_labels WHERE prdtypecode IS NOT NULL
+  GROUP BY row_id HAVING count(DISTINCT prdtypecode) = 1 AND min(prdtypecode) IN (SELECT category_id FROM category_codes)),
+v AS (SELECT product_id, real_category_id AS c, count(*) AS n FROM feedback
+      WHERE real_category_id IN (SELECT category_id FROM category_codes) GROUP BY ALL),
+p AS (SELECT product_id, sum(n)::BIGINT AS votes, max(n) AS most, arg_max(c, n) AS c FROM v GROUP BY product_id),
+r AS (
+  SELECT row_id, old_category_id, CASE WHEN 2 * most > votes THEN c ELSE old_category_id END AS category_id, coalesce(votes, 0) AS votes
+  FROM (SELECT DISTINCT row_id, productid FROM catalogue) LEFT JOIN old USING (row_id) LEFT JOIN p ON product_id = productid)
+SELECT *, category_id IS DISTINCT FROM old_category_id AS changed FROM r
+"""

@@ -369,8 +369,8 @@ def fuse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the text model on the current tables and report loss and accuracy on both splits after each epoch."""
-    run = train_text_model(spark, tables_dir)["run"]
+    """Loss and accuracy of the published text model on both splits after each epoch of its training."""
+    run = text_run(spark, tables_dir)
     return spark.read.schema(tr.HISTORY_SCHEMA).parquet(f"{run}/history")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import requests as rq
+from vitrine.session import new_output_path
 from vitrine.sources.tables import Tables, read_table_as_stored
 
 
@@ -119,3 +120,12 @@ FROM c ORDER BY requests DESC, product_id LIMIT 10"""
 def daily_distinct_products_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: requests with a product id and an estimate of distinct products."""
     return rq.daily_distinct_products(Tables(spark, tables_dir).score_requests)
+
+
+def request_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted requests as JSON documents for the model server, written as JSON files with one request a line."""
+    t = Tables(spark, tables_dir)
+    accepted = rq.validate(t.score_requests, t.product_images).where("reject_reason is null")
+    path = new_output_path(spark, "request-documents")
+    rq.request_documents(rq.scoring_input(accepted)).write.json(path)
+    return spark.read.schema("request_id bigint, document string").json(path)

@@ -100,6 +100,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+SCHEMAS["catalogue_next"] = SCHEMAS["catalogue"]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
