@@ -40,6 +40,13 @@ def test_rules_and_aliases(spark):
         ("http://c.net/2", canonical.format("http://shop.com/de/2"), "c.net", "/2", None, "allow"),
         ("http://shop.com/de/2", refresh.format("http://good.org/"), "shop.com", "/de/2", "com/de/", "block"),
         ("http://good.org/", "", "good.org", "/", "org/", "allow"),
+        ("http://shop.com/de/list/?id=3&v=1", "", "shop.com", "/de/list/", "com/de/", "block"),
+        ("http://d.net/a/b?x#y", canonical.format("http://shop.com/de/list?id=3&amp;v=1"), "d.net", "/a/b", None, "block"),
+        ("http://d.net/a/c", canonical.format("b?x"), "d.net", "/a/c", None, "block"),
+        ("http://d.net/a/b", canonical.format("?x"), "d.net", "/a/b", None, "block"),
+        ("http://d.net/e/f/", refresh.format("../.././a/g/../b"), "d.net", "/e/f/", None, "block"),
+        ("http://d.net", canonical.format("e/f"), "d.net", "", None, "block"),
+        ("http://d.net/mail", canonical.format("mailto:a"), "d.net", "/mail", None, "allow"),
         (None, None, "", "", None, "allow"),
         ("no scheme", "", "", "", None, "allow"),
         ("", canonical.format("http://shop.com/de/1"), "", "", None, "allow"),

@@ -39,26 +39,39 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path without ``.`` and with every ``..`` taking away the folder before it."""
+    no_parts = F.array().cast("array<string>")
+    parts = F.aggregate(F.split(path, "/"), no_parts, lambda kept, part: (
+        F.when(part == ".", kept)
+        .when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1))))
+        .otherwise(F.concat(kept, F.array(part)))))
+    return F.when(path.contains("/."), F.array_join(parts, "/")).otherwise(path)
+
+
 def url_address(url: Column) -> Column:
     """One form for the addresses that sites redirect to each other.
 
-    Without scheme, ``www.``, trailing slash, fragment and campaign parameters. Null if there is no host.
+    Without scheme, ``www.``, dots between slashes, trailing slash, fragment and campaign parameters. Null if there is no host.
     """
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.array_join(F.filter(F.split(query, "&"), lambda p: ~p.rlike(r"^$|^(utm_\w+|ref|gclid|fbclid)(=|$)")), "&")
     host = F.regexp_replace(url_host(url), r"^www\.", "")
-    address = F.concat(host, F.regexp_replace(url_path(url), "/$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+    address = F.concat(host, F.regexp_replace(_without_dots(url_path(url)), "/$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
     return F.when(host != "", address)
 
 
 def _link(html: Column, url: Column, tag: str, target: str) -> Column:
-    """Address that a tag of the page names, made absolute if it begins at the site's root."""
-    found = F.regexp_extract(F.regexp_extract(html, tag, 0), target, 1)
+    """Address that a tag of the page names, made absolute as a browser does it."""
+    found = F.regexp_replace(F.regexp_extract(F.regexp_extract(html, tag, 0), target, 1), "(?i)&amp;|&#38;", "&")
     root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(url), r"(?s)^.*/", 0)
     return url_address(
         F.when(found.startswith("//"), F.concat(F.lit("http:"), found))
+        .when(found.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|$)"), found)
         .when(found.startswith("/"), F.concat(root, found))
-        .otherwise(found))
+        .when(found.rlike(r"^[?#]"), F.concat(root, url_path(url), found))
+        .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), found)))
 
 
 def canonical_link(html: Column, url: Column) -> Column:
