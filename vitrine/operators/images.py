@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitrine.functions import images as K
+from vitrine.functions.image_files import stored_channels
 from vitrine.operators import catalogue as cat
 from vitrine.session import ship_package
 
@@ -43,6 +45,17 @@ def colour_images(images: DataFrame) -> DataFrame:
     return flat_images(images.where(F.col("image.nChannels") == 3))
 
 
+def image_channels(content: str) -> F.Column:
+    """Channels stored by the image files in a binary column; NULL if the bytes are no complete JPEG, PNG or BMP file."""
+    ship_package()
+
+    @arrow_udf("int")
+    def channels(files: pa.Array) -> pa.Array:
+        return pa.array([stored_channels(f or b"") for f in files.to_pylist()], pa.int32())
+
+    return channels(content)
+
+
 def arrow_column(values: list, dtype: pa.DataType) -> pa.Array:
     """An Arrow column; lists of NumPy arrays are packed without a Python loop over elements."""
     if pa.types.is_list(dtype) and values and all(isinstance(v, np.ndarray) for v in values):

@@ -3,6 +3,11 @@ model-reply JSON document."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +60,32 @@ def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
     return images.select(F.col("image.origin").alias("path"), "image")
 
 
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` as the file ``name`` (with its subfolder) of ``folder``; returns the rows without content.
+
+    Rows without a name are passed on. Tasks write when the result is computed, so store that once before reading the
+    folder, which all executors must reach. A file takes its name when it is complete: a task that runs again
+    replaces files by equal ones.
+    """
+    columns = [c for c in rows.columns if c != "content"]
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root)  # so that it can be read if no file is written
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for name, content in zip(batch.column("name"), batch.column("content")):
+                if name.is_valid:
+                    path, part = f"{root}/{name}", f"{root}/_{uuid.uuid4().hex}"
+                    system.create_dir(path.rpartition("/")[0])
+                    with system.open_output_stream(part) as out:
+                        out.write(content.as_buffer())
+                    system.move(part, path)
+            yield batch.select(columns)
+
+    return rows.mapInArrow(write, rows.select(columns).schema)
+
+
 def list_image_files(spark: SparkSession, path: str) -> DataFrame:
     """``path, length`` of every file under ``path`` without reading its content."""
     return (

@@ -97,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("val_accuracy", T.DoubleType()),
         ("val_loss", T.DoubleType()),
     ),
+    "uploads": _schema(("upload_id", T.LongType()), ("file_name", T.StringType()), ("content", T.BinaryType())),
 }
 
 
