@@ -155,24 +155,34 @@ def predicted(first: DataFrame, categories: list[tuple[int, int, str]]) -> DataF
     )
 
 
-def reply_accuracy(
-    predictions: DataFrame, requests: DataFrame, product_truth: DataFrame
-) -> DataFrame:
-    """Judged requests, correct ones and accuracy per model version.
+def judged_predictions(predictions: DataFrame, requests: DataFrame, product_truth: DataFrame) -> DataFrame:
+    """``model_version, percent, correct`` of every predicted request whose product has a known category.
 
     ``product_truth`` is ``product_key string, truth int``. One product may take a large share of the requests.
     """
     req = requests.select("request_id", F.col("product_id").alias("product_key")).dropDuplicates(["request_id"])
     judged = lookup_join(
-        predictions.select("request_id", "model_version", "category_id").join(req, "request_id"),
+        predictions.select("request_id", "model_version", "category_id", "percent").join(req, "request_id"),
         product_truth, "product_key",
     )
+    return judged.select("model_version", "percent", (F.col("category_id") == F.col("truth")).alias("correct"))
+
+
+def reply_accuracy(judged: DataFrame) -> DataFrame:
+    """Judged requests, correct ones and accuracy per model version."""
     return judged.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("judged"),
-        F.count(F.when(F.col("category_id") == F.col("truth"), 1)).alias("correct"),
+        F.count(F.lit(1)).alias("judged"), F.count_if("correct").alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("judged"))
 
 
+def calibration(judged: DataFrame) -> DataFrame:
+    """Per model version and tenth of the percent scale: judged requests, their mean percent and the share of correct ones."""
+    reached = F.filter(F.array(*[F.lit(10.0 * tenth) for tenth in range(1, 10)]), lambda start: start <= F.col("percent"))
+    return judged.groupBy("model_version", F.size(reached).alias("band")).agg(
+        F.count(F.lit(1)).alias("judged"), F.avg("percent").alias("mean_percent"),
+        F.avg(F.col("correct").cast("int")).alias("accuracy"))
+
+
 def wide_scores(scores: DataFrame, key: str, categories: list[tuple[int, int, str]]) -> DataFrame:
     """``key`` and one percentage column per category id (in class-index order)
     from a ``probability`` array: probability x 100, rounded half to even to
