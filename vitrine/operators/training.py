@@ -46,7 +46,7 @@ HISTORY_SCHEMA = "model string, epoch int, accuracy double, loss double, val_acc
 
 
 def to_batch(pdf: pd.DataFrame, spec: nn.NetSpec) -> nn.Batch:
-    """Rows of a features frame as a network batch."""
+    """Rows of a features frame as a network batch. Sparse features beyond the network's inputs share these."""
     if spec.sparse_input:
         lengths = pdf["indices"].map(len).to_numpy()
         indptr = np.zeros(len(pdf) + 1, dtype=np.int64)
@@ -54,7 +54,7 @@ def to_batch(pdf: pd.DataFrame, spec: nn.NetSpec) -> nn.Batch:
         nz = int(indptr[-1])
         indices = np.concatenate(pdf["indices"].to_list()).astype(np.int64) if nz else np.zeros(0, np.int64)
         values = np.concatenate(pdf["values"].to_list()).astype(np.float32) if nz else np.zeros(0, np.float32)
-        return nn.Batch(len(pdf), indptr=indptr, indices=indices, values=values)
+        return nn.Batch(len(pdf), indptr=indptr, indices=indices % spec.input_size, values=values)
     x = np.stack(pdf["features"].to_list()).astype(np.float32) if len(pdf) else np.zeros((0, spec.input_size), np.float32)
     return nn.Batch(len(pdf), x=x)
 

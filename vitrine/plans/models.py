@@ -12,10 +12,13 @@ import json
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import network as nn
@@ -29,7 +32,7 @@ from vitrine.operators.batch_model import apply_batch_model as batch_model_colum
 from vitrine.operators.batch_model import network_predictor
 from vitrine.operators.ranking import lookup_join
 from vitrine.plans.dataset import create_split_dataset
-from vitrine.plans.text import fit_text_features, transform_text_features
+from vitrine.plans.text import cleaned_term_counts, fit_text_features, transform_text_features
 from vitrine.session import cut_lineage, new_output_path, work_dir, written
 from vitrine.sources.tables import Tables
 from vitrine.sources.vocabulary import read_vocabulary_table, write_vocabulary_table
@@ -39,14 +42,17 @@ log = logging.getLogger(__name__)
 HIDDEN_UNITS = 128
 FUSION_HIDDEN = (512, 128)
 IMAGE_SIZE = 224
-#: Models are fitted on so many training rows and terms at most; every row is scored.
+#: Models are fitted on so many training rows at most; every row is scored.
 FIT_ROWS = 200_000
-FIT_TERMS = 50_000
+#: Inputs of the text model. All terms count: those of a larger vocabulary share inputs.
+TEXT_INPUTS = 50_000
+#: Parts of the labelled listings that are judged in turn by a model of the others.
+FOLDS = 3
 
 
 def text_spec(vocabulary_size: int, classes: int) -> nn.NetSpec:
     """TF-IDF input, 128 ReLU units, dropout 0.2, softmax; Adam at 0.001."""
-    return nn.NetSpec(vocabulary_size, (HIDDEN_UNITS,), classes, sparse_input=True, dropout=0.2,
+    return nn.NetSpec(min(vocabulary_size, TEXT_INPUTS), (HIDDEN_UNITS,), classes, sparse_input=True, dropout=0.2,
                       optimizer="adam", learning_rate=0.001)
 
 
@@ -146,7 +152,7 @@ def train_text_model(spark: SparkSession, tables_dir: str, **options) -> dict:
     """Fit TF-IDF on the train split, train the text classifier, publish it."""
     t = Tables(spark, tables_dir)
     split_rows = _labelled(create_split_dataset(spark, tables_dir), t.category_codes)
-    features, vocab = fit_text_features(split_rows, most_terms=FIT_TERMS)  # terms are counted on the whole train split
+    features, vocab = fit_text_features(split_rows)  # terms are counted on the whole train split
     vocab = cut_lineage(vocab)
     labelled = cut_lineage(features.join(_fit_rows(split_rows).select("row_id", "label"), "row_id"))
     spec = text_spec(vocab.count(), t.category_codes.count())
@@ -351,6 +357,66 @@ def categorise_unlabelled_listings(spark: SparkSession, tables_dir: str, output_
     return spark.read.parquet(path)
 
 
+def _most_probable(scores: DataFrame, category_codes: DataFrame, name: str) -> DataFrame:
+    """``row_id``, the most probable category and its percentage, as columns that begin with ``name``."""
+    return _decode(scores, category_codes, "row_id").select(
+        "row_id", F.col("category_id").alias(f"{name}_category_id"), _percent(F.array_max("probability")).alias(f"{name}_percent"))
+
+
+def _percent(probability: Column) -> Column:
+    return F.rint(probability * 10000) / 100
+
+
+def image_text_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings with text and image that the published text and image models put into different categories."""
+    t = Tables(spark, tables_dir)
+    *text, vocabulary = text_model(spark, tables_dir)
+    described = cat.distinct_listings(t.catalogue).where("coalesce(designation, '') != '' or coalesce(description, '') != ''")
+    rows = cut_lineage(described.join(usable_images(described, t.product_images).select("row_id", "path"), "row_id"))
+    texts = transform_text_features(rows.select("row_id", "designation", "description"), vocabulary)
+    images = image_features(rows, "row_id", image_feature_table(spark, tables_dir))
+    by_text = _most_probable(tr.predict(texts, *text, "row_id"), t.category_codes, "text")
+    by_image = _most_probable(tr.predict(images, *image_model(spark, tables_dir), "row_id"), t.category_codes, "image")
+    labels = cat.eligible_listings(t.catalogue, t.product_labels, t.category_codes).select("row_id", F.col("prdtypecode").alias("category_id"))
+    return by_text.join(by_image, "row_id").where("text_category_id != image_category_id").join(labels, "row_id", "left").select(
+        "row_id", "category_id", "text_category_id", "text_percent", "image_category_id", "image_percent")
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled listings whose text speaks for another category, judged by models that have not seen them.
+
+    The listings are dealt into parts. For each part, vocabulary, network and the epoch to stop at come from the others.
+    """
+    t = Tables(spark, tables_dir)
+    eligible = cat.eligible_listings(t.catalogue, t.product_labels, t.category_codes)
+    rows = cut_lineage(_labelled(eligible, t.category_codes).select("row_id", "designation", "description", "prdtypecode", "label"))
+    counts, classes = cleaned_term_counts(rows), t.category_codes.count()
+    part = F.pmod(F.xxhash64("row_id"), F.lit(FOLDS))
+    validates = F.pmod(F.xxhash64("row_id", F.lit(1)), F.lit(5)) == 0
+
+    def judge(fold: int) -> DataFrame:
+        role = F.when(part == fold, "judged").when(validates, "test").otherwise("train")
+        dealt = rows.select("row_id", "label", role.alias("split"))
+        features, vocabulary = fit_text_features(dealt, counts=counts)
+        features = cut_lineage(features.join(_fit_rows(dealt).select("row_id", "label"), "row_id"))
+        spec = text_spec(vocabulary.count(), classes)
+        of = {name: features.where(F.col("split") == name) for name in ("train", "test", "judged")}
+        run = new_output_path(spark, "label-check")  # never resumed, since an earlier run may have learned from these rows
+        result = tr.fit(tr.training_table(of["train"], of["test"], "row_id", spec), spec, run, "label-check")
+        return tr.predict(of["judged"], spec, result.state, "row_id")
+
+    # An epoch is a short job of few tasks, so the networks are trained side by side.
+    with ThreadPoolExecutor(FOLDS) as pool:
+        scores = list(pool.map(inheritable_thread_target(spark)(judge), range(FOLDS)))
+    judged = reduce(DataFrame.unionByName, scores).join(rows.select("row_id", "prdtypecode", "label"), "row_id")
+    found = judged.where("category_index != label")
+    ids = cat.categories_dim(t.category_codes).select("category_index", F.col("category_id").alias("suggested_id"))
+    return found.join(ids, "category_index").select(
+        "row_id", F.col("prdtypecode").alias("category_id"), "suggested_id",
+        _percent(F.array_max("probability")).alias("suggested_percent"),
+        _percent(F.col("probability")[F.col("label")]).alias("label_percent"))
+
+
 def hidden_layer_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text model's 128 hidden units for every distinct listing."""
     spec, state, vocab = text_model(spark, tables_dir)

@@ -127,18 +127,25 @@ def cleaned_documents(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", remove_numbers_col(text).alias("text"))
 
 
+def cleaned_term_counts(rows: DataFrame) -> DataFrame:
+    """``row_id, term, n``: stemmed terms of the cleaned texts, computed once for any number of vocabularies."""
+    return cut_lineage(tx.stemmed_counts(_token_counts(cleaned_documents(rows)), "row_id"))
+
+
 def fit_text_features(split_rows: DataFrame, train_value: str = "train",
-                      most_terms: int | None = None) -> tuple[DataFrame, DataFrame]:
+                      counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit stemmed TF-IDF on the train rows and transform every row.
 
     Returns ``(features, vocabulary)`` with features ``row_id, split, indices,
     values`` (one row per input row) and vocabulary ``term, term_index, df, idf``.
+    ``counts`` are the rows' :func:`cleaned_term_counts` if they are there already.
     """
-    counts = cut_lineage(tx.stemmed_counts(_token_counts(cleaned_documents(split_rows)), "row_id"))
+    if counts is None:
+        counts = cleaned_term_counts(split_rows)
     train_keys = split_rows.where(F.col("split") == train_value).select("row_id")
     n_train = train_keys.count()
     train_counts = counts.join(train_keys, "row_id", "left_semi")
-    vocab = tx.fit_vocabulary(train_counts, n_train, most_terms)
+    vocab = tx.fit_vocabulary(train_counts, n_train)
     weights = tx.tfidf(counts, vocab, "row_id")
     rows = tx.sparse_rows(weights, split_rows.select("row_id"), "row_id")
     return rows.join(split_rows.select("row_id", "split"), "row_id").select(
