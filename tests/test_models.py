@@ -117,3 +117,12 @@ def test_vocabulary_counts_the_whole_train_split(spark, tables_dir, monkeypatch)
     labelled, vocabulary = M.train_text_model(spark, tables_dir)
     assert labelled.where("split = 'train'").count() == 20
     assert vocabulary.agg(F.max("df")).first()[0] > 20
+
+
+def test_route_needs_only_its_own_models(spark, tables_dir, text_pred, monkeypatch):
+    def unwanted(*_):
+        raise AssertionError("text requests need no other model")
+
+    monkeypatch.setattr(M, "image_model", unwanted)
+    monkeypatch.setattr(M, "fusion_model", unwanted)
+    _probabilities_sum_to_one(M.score_text_only(spark, tables_dir))
