@@ -36,3 +36,14 @@ def test_sparse_and_dense_rows_score_alike():
     x = np.zeros((150, 40))
     np.add.at(x, (batch.rows(), batch.indices), batch.values)
     assert np.allclose(nn.forward(spec, params, batch)[0], nn.forward(spec, params, nn.Batch(150, x=x))[0], atol=1e-12)
+
+
+def test_colour_features_follow_their_definition_in_little_memory():
+    tensor = K.model_input(np.random.default_rng(5).integers(0, 256, (12, 17, 3)).astype(np.uint8))
+    found = K.colour_features(tensor)
+    bins = np.clip((tensor * 4).astype(int), 0, 3)
+    shares = [(bins[:, :, c] == k).mean() for c in range(3) for k in range(4)]
+    cells = tensor.reshape(4, 56, 4, 56, 3).mean(axis=(1, 3)).reshape(-1)
+    expected = np.concatenate([cells, tensor.mean(axis=(0, 1)), tensor.std(axis=(0, 1)), shares])
+    assert np.allclose(found, expected, atol=1e-5)
+    assert _peak_bytes(lambda: K.colour_features(tensor)) < 1 << 20
