@@ -38,6 +38,15 @@ def test_sparse_and_dense_rows_score_alike():
     assert np.allclose(nn.forward(spec, params, batch)[0], nn.forward(spec, params, nn.Batch(150, x=x))[0], atol=1e-12)
 
 
+def test_packed_pixels_come_back_and_are_small():
+    rng = np.random.default_rng(6)
+    for channels in (1, 3):
+        img = K.resize(rng.integers(0, 256, (12, 10, channels)).astype(np.uint8), 224, 200)
+        packed = K.pack(img)
+        assert np.array_equal(K.unpack(packed, 224, 200, channels), img)
+        assert len(packed) < img.nbytes / 3
+
+
 def test_colour_features_follow_their_definition_in_little_memory():
     tensor = K.model_input(np.random.default_rng(5).integers(0, 256, (12, 17, 3)).astype(np.uint8))
     found = K.colour_features(tensor)
