@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import images as K
+from vitrine.operators import images as im
 from vitrine.plans import images as I
 
 
@@ -90,3 +91,14 @@ def test_prepare_dataset_images(spark, tables_dir):
 def test_other_image_jobs_run(spark, tables_dir, name):
     df = getattr(I, name)(spark, tables_dir)
     assert df.limit(5).count() == 5
+
+
+def test_pixel_work_is_dealt_out_after_a_join(spark):
+    numbers = spark.range(2000).select(F.col("id").cast("string").alias("path"))
+    joined = numbers.join(numbers.where("path != '7'").hint("merge"), "path", "left_semi")
+    assert "REPARTITION_BY_NUM" in im.spread(joined)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_channels_of_model_input_lie_together():
+    tensor = K.model_input(np.arange(60, dtype=np.uint8).reshape(4, 5, 3), 32)
+    assert tensor.shape == (32, 32, 3) and tensor.transpose(2, 0, 1).flags.c_contiguous
