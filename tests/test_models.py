@@ -3,7 +3,11 @@ tests assert quality floors and laws, never weights."""
 
 from __future__ import annotations
 
+import tracemalloc
+from threading import Event
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -103,6 +107,38 @@ def test_training_resumes_from_best_checkpoint(spark, tmp_path):
     assert epochs[3] == first.best_epoch + 1
 
 
+def test_next_epoch_is_trained_during_validation(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 2, [float(i % 2), 1.0]) for i in range(40)], "row_id long, label int, features array<double>")
+    spec = nn.NetSpec(2, (), 2, optimizer="sgd", learning_rate=0.1)
+    begun, run_epoch, evaluate, beside = Event(), tr.run_epoch, tr.evaluate, []
+
+    def training(*args):
+        begun.set()
+        return run_epoch(*args)
+
+    def validation(*args):
+        beside.append(begun.wait(5))
+        begun.clear()
+        return evaluate(*args)
+
+    monkeypatch.setattr(tr, "run_epoch", training)
+    monkeypatch.setattr(tr, "evaluate", validation)
+    tr.fit(tr.training_table(rows, rows, "row_id", spec), spec, str(tmp_path / "run"), "demo", epochs=2)
+    assert beside == [True, True, False]  # nothing is trained beside the last validation
+
+
+def test_batches_need_no_object_per_row():
+    n, spec = 20_000, nn.NetSpec(6, (), 2, sparse_input=True)
+    rows = pa.RecordBatch.from_pydict({"indices": [[1, 7], [], [3]] * n, "values": [[0.5, 1.0], [], [2.0]] * n})
+    tracemalloc.start()
+    batch = tr.to_batch(rows.slice(3), spec)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (batch.n, batch.indptr[:4].tolist(), batch.indices[:3].tolist(), batch.values[:3].tolist()) == (
+        3 * n - 3, [0, 2, 2, 3], [1, 1, 3], [0.5, 1.0, 2.0])
+    assert peak < 60 * batch.n
+
+
 def test_validation_rows_keep_their_own_partitions(spark):
     rows = spark.range(0, 900, numPartitions=9).selectExpr("id as row_id", "cast(id % 2 as int) as label", "array(float(id)) as features")
     table = tr.training_table(rows.where("row_id < 100"), rows, "row_id", nn.NetSpec(1, (), 2))
