@@ -32,6 +32,18 @@ def test_strip_html_golden():
     assert strip_html_text(None) is None
 
 
+def test_plain_tags_end_text_nodes_as_in_the_parser():
+    assert strip_html_text("<p>a &eacute;</p><br />b<br/> c <li>1 &lt; 2</li>") == "a é b  c  1 < 2"
+    assert strip_html_text("<p>a</p><p class='x'>b</p> <!-- <p> -->c") == "a b   c"
+    assert strip_html_text("a < b</p>c") == "a < b c"
+
+
+def test_texts_are_parsed_once_for_their_terms(spark):
+    rows = spark.createDataFrame([(1, "<p>un</p>", "deux")], "row_id long, designation string, description string")
+    counts = tx.token_counts(tx.document_tokens(X.cleaned_documents(rows), "row_id"), "row_id")
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_remove_numbers_and_tokens(spark):
     df = spark.createDataFrame([("Tome 1 - PS4 x2y",), ("L'été à Noël",), ("a 12 b",)], "t string")
     got = df.select(remove_numbers(F.col("t")).alias("r"), tokenize(F.col("t")).alias("k")).collect()
