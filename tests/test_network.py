@@ -47,6 +47,18 @@ def test_packed_pixels_come_back_and_are_small():
         assert len(packed) < img.nbytes / 3
 
 
+def test_enlarged_pixels_take_little_more_than_their_source():
+    rng = np.random.default_rng(7)
+    for source in (rng.integers(0, 256, (31, 12, 3)).astype(np.uint8), np.full((9, 9, 3), 200, np.uint8)):
+        img = K.resize(source, 224, 224)
+        img[5, 6, 0] ^= 255  # any image comes back, also one that is not quite the enlarged source
+        packed = K.pack(img, source)
+        assert np.array_equal(K.unpack(packed, 224, 224, 3), img)
+        assert len(packed) < source.nbytes + 1000
+    small = K.resize(source, 5, 4)
+    assert np.array_equal(K.unpack(K.pack(small, source), 5, 4, 3), small)
+
+
 def test_colour_features_follow_their_definition_in_little_memory():
     tensor = K.model_input(np.random.default_rng(5).integers(0, 256, (12, 17, 3)).astype(np.uint8))
     found = K.colour_features(tensor)
