@@ -9,6 +9,7 @@ from helpers import assert_same_rows
 from vitrine.functions.html import strip_html_text
 from vitrine.functions.stem import stem_word
 from vitrine.functions.text import remove_numbers, tokenize
+from vitrine.operators import ranking
 from vitrine.operators import text as tx
 from vitrine.plans import dataset as D
 from vitrine.plans import text as X
@@ -44,6 +45,20 @@ def test_texts_are_parsed_once_for_their_terms(spark):
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("sent_bytes", [16 << 20, 0])
+def test_features_follow_from_each_row_alone(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(ranking, "SENT_BYTES", sent_bytes)
+    # made-up texts for the test; keys may repeat or be missing
+    texts = [(1, "chevaux cheval jouer"), (2, "rare jouer jouer"), (2, ""), (None, "cheval inconnu"), (3, None)]
+    docs = tx.with_stem_counts(spark.createDataFrame(texts, "id long, text string"))
+    vocabulary = spark.createDataFrame([("cheval", 0, 1.5), ("jou", 1, 1.0), ("rar", 2, 2.0)], "term string, term_index int, idf double")
+    features = tx.with_features(docs, vocabulary)
+    if sent_bytes:
+        assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.id or 0, r.indices, [round(v, 6) for v in r["values"]]) for r in features.collect())
+    assert found == [(0, [0], [1.0]), (1, [0, 1], [0.948683, 0.316228]), (2, [], []), (2, [1, 2], [0.707107, 0.707107]), (3, [], [])]
+
+
 def test_remove_numbers_and_tokens(spark):
     df = spark.createDataFrame([("Tome 1 - PS4 x2y",), ("L'été à Noël",), ("a 12 b",)], "t string")
     got = df.select(remove_numbers(F.col("t")).alias("r"), tokenize(F.col("t")).alias("k")).collect()
