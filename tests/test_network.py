@@ -38,6 +38,13 @@ def test_sparse_and_dense_rows_score_alike():
     assert np.allclose(nn.forward(spec, params, batch)[0], nn.forward(spec, params, nn.Batch(150, x=x))[0], atol=1e-12)
 
 
+def test_weights_are_updated_in_little_memory():
+    spec = nn.NetSpec(20_000, (128,), 3, sparse_input=True)
+    state, batch, labels = nn.init_state(spec), _sparse(96, 400, 20_000), np.arange(96) % 3
+    touched = np.unique(batch.indices).size * 128 * 4
+    assert _peak_bytes(lambda: nn.train_epoch(spec, state, batch, labels, np.random.default_rng(1))) < 3 * touched
+
+
 def test_packed_pixels_come_back_and_are_small():
     rng = np.random.default_rng(6)
     for channels in (1, 3):
