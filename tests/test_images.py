@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +105,18 @@ def test_pixel_work_is_dealt_out_after_a_join(spark):
 def test_channels_of_model_input_lie_together():
     tensor = K.model_input(np.arange(60, dtype=np.uint8).reshape(4, 5, 3), 32)
     assert tensor.shape == (32, 32, 3) and tensor.transpose(2, 0, 1).flags.c_contiguous
+
+
+def test_images_are_embedded_one_by_one():
+    data = np.random.default_rng(2).integers(0, 256, (40, 9, 8, 3)).astype(np.uint8)
+    rows = [{"path": str(i), "height": 9, "width": 8, "n_channels": 3, "data": d.tobytes()} for i, d in enumerate(data)]
+    next(im.embedded(iter([pa.RecordBatch.from_pylist(rows[:1])]), None, 224, 32))
+    tracemalloc.start()
+    found = pa.Table.from_batches(im.embedded(iter([pa.RecordBatch.from_pylist(rows)]), None, 224, 32)).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * 224 * 224 * 3 * 4  # not a tensor per image of a batch
+    assert [r["path"] for r in found] == [r["path"] for r in rows]
+    assert all(np.array_equal(r["embedding"], K.colour_features(K.model_input(d))) for r, d in zip(found, data))
+    sums = pa.Table.from_batches(im.embedded(iter([pa.RecordBatch.from_pylist(rows)]), lambda x: x.sum(axis=(1, 2)), 8, 32))
+    assert np.allclose(sums["embedding"][35].as_py(), K.model_input(data[35], 8).sum(axis=(0, 1)))
